@@ -1,0 +1,52 @@
+"""Size checks that guard broadcasts and session settings read from the running session."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
+
+    The row count is checked on a bounded read (``limit(max_rows + 1)``), so the
+    check never scans more than the bound. Beyond it the frame is returned
+    without a hint and the planner falls back to a shuffled join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Jobs write their tables and cut lineage there. When the setting is absent
+    and Spark runs in local mode (tests, a laptop), a fresh folder under the
+    system temporary folder is created and registered; on a cluster the
+    setting is required.
+    """
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        return conf.rstrip("/")
+    existing = spark.sparkContext.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    folder = tempfile.mkdtemp(prefix="fxmart-")
+    spark.sparkContext.setCheckpointDir(folder)
+    spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, unique folder below the shared folder for one job run."""
+    base = shared_folder(spark)
+    path = f"{base}/fxmart/{purpose}-{uuid.uuid4().hex[:12]}"
+    if path.startswith("/") or path.startswith("file:"):
+        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    return path
