@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import model, rates, staging
+from ..operators import model, rates, sales, staging
 from ..sources import landed
 from . import reports
 from .sizing import bounded_broadcast
@@ -213,3 +213,58 @@ def flagship(spark: SparkSession, root: str) -> DataFrame:
     """The multi-currency report for January 2010."""
     return multi_currency_report(spark, root)
 
+
+
+# --- sales analytics -------------------------------------------------------------
+
+
+def customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    return sales.customer_summary(_typed(spark, root))
+
+
+def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    return sales.rfm_segments(_typed(spark, root))
+
+
+def customer_country_changes(spark: SparkSession, root: str) -> DataFrame:
+    return sales.customer_country_changes(_typed(spark, root))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return sales.cohort_retention(_typed(spark, root))
+
+
+def top_products_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return sales.top_products_by_month(_typed(spark, root))
+
+
+def stock_code_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return sales.stock_code_catalog(_typed(spark, root))
+
+
+def stock_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return sales.stock_price_history(_typed(spark, root))
+
+
+def basket_size_stats(spark: SparkSession, root: str) -> DataFrame:
+    return sales.basket_size_stats(_typed(spark, root))
+
+
+def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return sales.daily_kpis(_typed(spark, root))
+
+
+def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
+    return sales.invoice_totals(_typed(spark, root))
+
+
+def returns_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return sales.returns_by_month(_typed(spark, root))
+
+
+def hourly_sales_profile(spark: SparkSession, root: str) -> DataFrame:
+    return sales.hourly_sales_profile(_typed(spark, root))
+
+
+def price_outlier_lines(spark: SparkSession, root: str) -> DataFrame:
+    return sales.price_outlier_lines(_typed(spark, root))
