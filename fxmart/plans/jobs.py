@@ -8,13 +8,17 @@ the daily reports.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import model, rates, sales, staging
+from .. import SPAN_END, SPAN_START
+from ..operators import model, quality, rates, restatement, sales, staging
 from ..sources import landed
-from . import reports
-from .sizing import bounded_broadcast
+from . import current_rates, landing, loads, reports
+from .sizing import bounded_broadcast, fresh_folder
 from .star import build_star, load_star
+from .warehouse import Warehouse
 
 REPORT_START = "2010-01-01"
 REPORT_END = "2010-02-01"
@@ -268,3 +272,110 @@ def hourly_sales_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def price_outlier_lines(spark: SparkSession, root: str) -> DataFrame:
     return sales.price_outlier_lines(_typed(spark, root))
+
+
+# --- quality ---------------------------------------------------------------------
+
+
+def unmatched_countries(spark: SparkSession, root: str) -> DataFrame:
+    countries = model.dim_country(landed.country_currency(spark, root))
+    return quality.unmatched_countries(model.country_lookup(_typed(spark, root), countries))
+
+
+def missing_rates_report(spark: SparkSession, root: str) -> DataFrame:
+    countries = model.dim_country(landed.country_currency(spark, root))
+    dim_rates = rates.dim_fx_rate(landed.fx_replies(spark, root))
+    rated = model.fx_rate_lookup(model.country_lookup(_typed(spark, root), countries), dim_rates)
+    return quality.missing_rates_report(rated, dim_rates)
+
+
+def multi_currency_entities(spark: SparkSession, root: str) -> DataFrame:
+    countries = model.dim_country(landed.country_currency(spark, root))
+    return quality.multi_currency_entities(countries, _typed(spark, root))
+
+
+def input_presence_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return quality.input_presence_by_day(landed.invoice_lines(spark, root), landed.fx_replies(spark, root))
+
+
+def load_checks(spark: SparkSession, root: str) -> DataFrame:
+    star = load_star(spark, root)
+    presence = quality.input_presence_by_day(star.lines, star.replies)
+    return quality.load_checks(presence, star.typed, star.dim_country, star.dim_fx_rate, star.fact_rows)
+
+
+def check_keys(spark: SparkSession, root: str) -> DataFrame:
+    star = load_star(spark, root)
+    return quality.check_keys(star.dim_country, star.dim_date, star.dim_fx_rate, star.fact)
+
+
+# --- loads into a warehouse -------------------------------------------------------
+
+DAILY_RUN_DAY = "2010-12-08"
+
+
+def _landed(spark: SparkSession, root: str):
+    return landed.invoice_lines(spark, root), landed.country_currency(spark, root), landed.fx_replies(spark, root)
+
+
+def _fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    return Warehouse(spark, fresh_folder(spark, purpose))
+
+
+def _load_one_day(spark: SparkSession, root: str, run_day, purpose: str) -> tuple[Warehouse, DataFrame]:
+    """A fresh warehouse holding the rates of the days before ``run_day`` that its
+    late lines refer to (as earlier scheduled loads would have left them), then
+    the daily load of ``run_day``."""
+    lines, countries, replies = _landed(spark, root)
+    warehouse = _fresh_warehouse(spark, purpose)
+    earliest = loads.earliest_invoice_day(lines, run_day)
+    day = dt.date.fromisoformat(run_day)
+    if earliest is not None and earliest < day:
+        loads.load_rates(warehouse, replies, earliest, day - dt.timedelta(days=1))
+    return warehouse, loads.daily_load(spark, warehouse, lines, countries, replies, day)
+
+
+def daily_load(spark: SparkSession, root: str, run_day=DAILY_RUN_DAY) -> DataFrame:
+    return _load_one_day(spark, root, run_day, "daily-load")[1]
+
+
+def facts_of_run_date(spark: SparkSession, root: str, run_day=DAILY_RUN_DAY) -> DataFrame:
+    warehouse, _ = _load_one_day(spark, root, run_day, "facts-of-day")
+    return loads.facts_of_run_date(warehouse, run_day)
+
+
+def backfill(spark: SparkSession, root: str, first_day=SPAN_START, last_day=SPAN_END) -> DataFrame:
+    lines, countries, replies = _landed(spark, root)
+    warehouse = _fresh_warehouse(spark, "backfill")
+    return loads.backfill(spark, warehouse, lines, countries, replies, first_day, last_day)
+
+
+def restage_countries(spark: SparkSession, root: str) -> DataFrame:
+    warehouse = _fresh_warehouse(spark, "restage")
+    return loads.restage_countries(warehouse, landed.country_currency(spark, root))
+
+
+def load_from_sql(spark: SparkSession, root: str, sql: str = loads.FILE_TOTALS_SQL, target: str = "file_totals") -> DataFrame:
+    for name, frame in zip(("invoice_lines", "country_currency", "fx_replies"), _landed(spark, root)):
+        frame.createOrReplaceTempView(name)
+    warehouse = _fresh_warehouse(spark, "sql-load")
+    return loads.load_from_sql(spark, warehouse, target, sql, truncate=True)
+
+
+def fx_rate_landing(spark: SparkSession, root: str) -> DataFrame:
+    folder = fresh_folder(spark, "fx-landing")
+    landing.land_fx_rates(spark, landed.fx_replies(spark, root), folder)
+    return landing.read_landed_fx_rates(spark, folder)
+
+
+def reload_days_after_late_rates(spark: SparkSession, root: str) -> DataFrame:
+    countries = model.dim_country(landed.country_currency(spark, root))
+    replies = landed.fx_replies(spark, root)
+    dim_rates = rates.dim_fx_rate(replies)
+    rated = model.fx_rate_lookup(model.country_lookup(_typed(spark, root), countries), dim_rates)
+    return restatement.late_rate_changes(rated, replies)
+
+
+def upsert_latest_rates(spark: SparkSession, root: str) -> DataFrame:
+    folder = fresh_folder(spark, "latest-rates")
+    return current_rates.replay(spark, folder, _flat(spark, root))
