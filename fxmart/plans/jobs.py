@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import SPAN_END, SPAN_START
-from ..operators import model, quality, rates, restatement, sales, staging
+from ..operators import baskets, model, modelling, quality, rates, restatement, sales, sketches, staging
 from ..sources import landed
 from . import current_rates, landing, loads, reports
 from .sizing import bounded_broadcast, fresh_folder
@@ -379,3 +379,41 @@ def reload_days_after_late_rates(spark: SparkSession, root: str) -> DataFrame:
 def upsert_latest_rates(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_folder(spark, "latest-rates")
     return current_rates.replay(spark, folder, _flat(spark, root))
+
+
+# --- sketches, baskets and models ----------------------------------------------------
+
+
+def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_customers(_typed(spark, root))
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_price_quantiles(_typed(spark, root))
+
+
+def heavy_hitter_stock_codes(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.heavy_hitter_stock_codes(_typed(spark, root))
+
+
+def stratified_line_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    lines = landed.invoice_lines_with_position(spark, root)
+    typed = staging.typed_invoice_lines(lines, keep_extra=True)
+    sample = sketches.stratified_line_sample(typed, fraction, seed, identity=["line_file", "line_row"])
+    return sample.select(*staging.TYPED_COLUMNS)
+
+
+def frequent_item_pairs(spark: SparkSession, root: str, min_support: float = baskets.DEFAULT_MIN_SUPPORT) -> DataFrame:
+    return baskets.frequent_item_pairs(_typed(spark, root), min_support)
+
+
+def frequent_itemsets(spark: SparkSession, root: str, min_support: float = baskets.DEFAULT_MIN_SUPPORT) -> DataFrame:
+    return baskets.frequent_itemsets(_typed(spark, root), min_support)
+
+
+def customer_segments_kmeans(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    return modelling.customer_segments_kmeans(_typed(spark, root), k)
+
+
+def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return modelling.revenue_forecast(revenue_over_time(spark, root))

@@ -95,3 +95,16 @@ def replies_for_days(replies: DataFrame, days: Iterable | None = None, first_day
     if last_day is not None:
         replies = replies.where(day <= F.lit(last_day).cast("date"))
     return replies
+
+
+def invoice_lines_with_position(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines plus ``line_file`` and ``line_row``, the physical position of each row.
+
+    The position tells repeated rows apart without any shuffle, and does not
+    depend on how the scan is split into tasks.
+    """
+    return read_table(spark, root, "invoice_lines").select(
+        *INVOICE_COLUMNS,
+        F.col("_metadata.file_path").alias("line_file"),
+        F.col("_metadata.row_index").alias("line_row"),
+    )
