@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from .. import SPAN_END, SPAN_START
 from ..operators import model, quality, rates, staging
+from ..functions.parsing import text_day
 from ..sources import landed
 from .warehouse import Warehouse, remove_own_folder, stamp
 
@@ -47,32 +48,34 @@ def load_days(
     lines: DataFrame,
     countries: DataFrame | None,
     replies: DataFrame,
-    first_day,
-    last_day,
+    first_day=None,
+    last_day=None,
     loaded_at: dt.datetime | None = None,
     buckets: int = 64,
     check: bool = True,
+    days: list | None = None,
 ) -> DataFrame:
-    """Load the run days [first_day, last_day] and return the load checks of those days."""
-    first, last = _day(first_day), _day(last_day)
+    """Load the run days [first_day, last_day], or the given ``days``; returns their load checks."""
+    if days is not None:
+        chosen = sorted({_day(d) for d in days})
+        first, last = chosen[0], chosen[-1]
+        selected = F.col("run_date").isin([F.lit(d) for d in chosen])
+    else:
+        first, last = _day(first_day), _day(last_day)
+        selected = F.col("run_date").between(F.lit(first), F.lit(last))
     loaded_at = loaded_at or _now()
     warehouse.ensure_all()
 
-    # 1. stage the range's raw lines once; every later step reads the staged copy.
+    # 1. stage the days' raw lines once; every later step reads the staged copy.
     staging_path = f"{warehouse.root}/_staging/{first.isoformat()}_{last.isoformat()}_{uuid.uuid4().hex[:10]}"
-    day_lines = landed.scan_daily_files(lines, first, last).drop("run_date")
-    staged_raw = staging.stage_invoice_lines(day_lines)
-    staged_raw.write.mode("overwrite").parquet(staging_path)
+    day_lines = landed.with_run_date(lines).where(selected).drop("run_date")
+    staging.stage_invoice_lines(day_lines).write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
-    bad = (
-        staged.where(F.col("bad_quantity") | F.col("bad_price") | F.col("bad_invoice_date") | F.col("bad_customer_id"))
-    )
-    typed = staged.where(
-        ~(F.col("bad_quantity") | F.col("bad_price") | F.col("bad_invoice_date") | F.col("bad_customer_id"))
-    ).select(*staging.TYPED_COLUMNS)
+    failed = F.col("bad_quantity") | F.col("bad_price") | F.col("bad_invoice_date") | F.col("bad_customer_id")
+    typed = staged.where(~failed).select(*staging.TYPED_COLUMNS)
 
     # 2. quarantine
-    quarantined = bad.select(
+    quarantined = staged.where(failed).select(
         "file_name",
         "invoice_id",
         "stock_code",
@@ -80,9 +83,9 @@ def load_days(
         F.col("price_text").alias("price"),
         F.col("invoice_date_text").alias("invoice_date"),
         F.col("customer_id_text").alias("customer_id"),
-        F.concat_ws(
-            ",", *[F.when(F.col(f"bad_{c}"), F.lit(c)) for c in staging.PARSED_COLUMNS]
-        ).alias("bad_columns"),
+        F.concat_ws(",", *[F.when(F.col(f"bad_{c}"), F.lit(c)) for c in staging.PARSED_COLUMNS]).alias(
+            "bad_columns"
+        ),
         "run_date",
     )
     warehouse.replace_days("quarantine", stamp(quarantined, loaded_at))
@@ -93,46 +96,65 @@ def load_days(
     dim_country = warehouse.read("dim_country")
 
     # 4. the requested days' rates
-    day_replies = landed.replies_for_days(replies, first_day=first, last_day=last)
+    day_replies = replies.withColumn("run_date", text_day(F.col("requested_for"))).where(selected).drop("run_date")
     new_rates = rates.dim_fx_rate(day_replies).withColumn("run_date", F.to_date("file_date"))
     warehouse.replace_days("dim_fx_rate", stamp(new_rates, loaded_at), ["exchange"])
     dim_fx_rate = warehouse.read("dim_fx_rate")
 
-    # 5. calendar rows first seen in this range (earlier partitions keep theirs)
-    stamps = model.dim_date(typed)
-    earlier = warehouse.read("dim_date").where(F.col("run_date") < F.lit(first)).select("id")
-    new_dates = stamps.join(earlier, "id", "left_anti")
-    warehouse.replace_days("dim_date", stamp(new_dates, loaded_at), ["id"])
+    # 5. calendar rows: each second belongs to the earliest run day that carried it
+    _load_dates(spark, warehouse, typed, selected, staging_path, loaded_at)
 
     # 6. facts, with the rates now stored for every invoice day
     facts = model.fact_transaction(typed, dim_country, dim_fx_rate, buckets)
     warehouse.replace_days("fact_transaction", stamp(facts, loaded_at), ["id"])
 
     # 7. checks (stored with the load), then clean up the staging data
-    checks = range_checks(warehouse, lines, replies, staged, first, last)
+    checks = day_checks(warehouse, lines, replies, staged, first, last, selected)
     warehouse.replace_days("load_checks", stamp(checks, loaded_at), ["table_name"])
-    stored = warehouse.read("load_checks").where(F.col("run_date").between(F.lit(first), F.lit(last)))
+    stored = warehouse.read("load_checks").where(selected)
     if check:
         quality.raise_on_failure(stored, f"load of {first}..{last}")
     remove_own_folder(spark, staging_path)
     return stored.select("table_name", "run_date", "source_present", "n_rows", "status")
 
 
-def range_checks(warehouse: Warehouse, lines, replies, staged, first, last) -> DataFrame:
-    """Load checks of the run days [first, last] against the stored tables."""
+def _load_dates(spark: SparkSession, warehouse: Warehouse, typed: DataFrame, selected, staging_path: str, loaded_at) -> None:
+    """Replace the loaded days' dim_date partitions.
+
+    A second already held by an earlier day outside this load stays there; a
+    second this load's days now hold earlier than a later day outside the load
+    (a shard landing late) is released from that later partition, which is
+    staged and rewritten because a table cannot be overwritten while read.
+    """
+    stamps = model.dim_date(typed)
+    others = warehouse.read("dim_date").where(~selected).select("id", F.col("run_date").alias("_other"))
+    with_other = stamps.join(others, "id", "left")
+    owned = with_other.where(F.col("_other").isNull() | (F.col("_other") > F.col("run_date"))).drop("_other")
+    warehouse.replace_days("dim_date", stamp(owned, loaded_at), ["id"])
+    released = with_other.where(F.col("_other") > F.col("run_date")).select("id", F.col("_other").alias("run_date"))
+    if released.isEmpty():
+        return
+    later = warehouse.read("dim_date").join(released.select("run_date").distinct(), "run_date", "left_semi")
+    kept = later.join(released.select("id"), "id", "left_anti")
+    fixed_path = f"{staging_path}/dim_date_released"
+    kept.write.mode("overwrite").parquet(fixed_path)
+    warehouse.replace_days("dim_date", spark.read.schema(kept.schema).parquet(fixed_path), ["id"])
+
+
+def day_checks(warehouse: Warehouse, lines, replies, staged, first, last, selected) -> DataFrame:
+    """Load checks of the loaded run days against the stored tables."""
     presence = quality.input_presence_by_day(
-        landed.scan_daily_files(lines, first, last).drop("run_date"), replies, first, last
-    )
+        landed.with_run_date(lines).where(selected).drop("run_date"), replies, first, last
+    ).where(selected)
     typed = staged.where(
         ~(F.col("bad_quantity") | F.col("bad_price") | F.col("bad_invoice_date") | F.col("bad_customer_id"))
     )
-    in_range = F.col("run_date").between(F.lit(first), F.lit(last))
     return quality.load_checks(
         presence,
         typed,
         warehouse.read("dim_country"),
-        warehouse.read("dim_fx_rate").where(in_range),
-        warehouse.read("fact_transaction").where(in_range),
+        warehouse.read("dim_fx_rate").where(selected),
+        warehouse.read("fact_transaction").where(selected),
     )
 
 

@@ -68,7 +68,13 @@ def fx_replies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_run_date(lines: DataFrame) -> DataFrame:
-    """Add run_date, the day written in each line's file name."""
+    """Add run_date, the day written in each line's file name.
+
+    A table already partitioned by run_date keeps its column, so filters on
+    it prune partitions instead of reading every file.
+    """
+    if "run_date" in lines.columns:
+        return lines
     return lines.withColumn("run_date", file_run_date(F.col("file_name")))
 
 
