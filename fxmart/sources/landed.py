@@ -78,6 +78,11 @@ def with_run_date(lines: DataFrame) -> DataFrame:
     return lines.withColumn("run_date", file_run_date(F.col("file_name")))
 
 
+def file_run_date_column() -> Column:
+    """``run_date`` of a landed line, from its file name."""
+    return file_run_date(F.col("file_name")).alias("run_date")
+
+
 def run_day_filter(first_day, last_day) -> Column:
     """Predicate on run_date for an inclusive range of run days."""
     return F.col("run_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))

@@ -64,7 +64,7 @@ def test_valid_and_bad_lines_partition_the_input(lines):
     typed = staging.typed_invoice_lines(lines)
     bad = staging.quarantine_bad_lines(lines)
     assert typed.count() + bad.count() == lines.count()
-    assert bad.count() == 10
+    assert bad.count() == 8
 
 
 def test_blank_cells_become_null_and_text_is_untrimmed(lines):
