@@ -158,8 +158,14 @@ def _star_for_range(spark: SparkSession, root: str, start, end):
 
 
 def multi_currency_report(spark: SparkSession, root: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """The report over the landed tables.
+
+    The calendar is built from the same typed lines as the facts, so every
+    non-NULL date_id has its calendar row and the calendar join reduces to a
+    NULL check (no second aggregation of the lines).
+    """
     star = _star_for_range(spark, root, start, end)
-    return reports.multi_currency_report(star.fact, star.dim_date, star.dim_fx_rate, start, end)
+    return reports.multi_currency_report(star.fact, None, star.dim_fx_rate, start, end)
 
 
 def _priced_all(spark: SparkSession, root: str):
@@ -199,7 +205,7 @@ def running_revenue_ytd(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_currency_report(spark: SparkSession, root: str, target="CCU", start=REPORT_START, end=REPORT_END) -> DataFrame:
     star = _star_for_range(spark, root, start, end)
-    report = reports.multi_currency_report(star.fact, star.dim_date, star.dim_fx_rate, start, end)
+    report = reports.multi_currency_report(star.fact, None, star.dim_fx_rate, start, end)
     return reports.cross_currency_report(report, star.dim_fx_rate, target)
 
 
@@ -306,7 +312,8 @@ def load_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def check_keys(spark: SparkSession, root: str) -> DataFrame:
     star = load_star(spark, root)
-    return quality.check_keys(star.dim_country, star.dim_date, star.dim_fx_rate, star.fact)
+    # The checks read only the fact's references, never its surrogate ids.
+    return quality.check_keys(star.dim_country, star.dim_date, star.dim_fx_rate, star.fact_rows)
 
 
 # --- loads into a warehouse -------------------------------------------------------

@@ -104,9 +104,14 @@ def load_days(
     # 5. calendar rows: each second belongs to the earliest run day that carried it
     _load_dates(spark, warehouse, typed, selected, staging_path, loaded_at)
 
-    # 6. facts, with the rates now stored for every invoice day
+    # 6. facts, with the rates now stored for every invoice day, and the invoice
+    #    days each run day covers (lets reports prune run-day partitions)
     facts = model.fact_transaction(typed, dim_country, dim_fx_rate, buckets)
     warehouse.replace_days("fact_transaction", stamp(facts, loaded_at), ["id"])
+    coverage = typed.groupBy("run_date", F.to_date("invoice_date").alias("invoice_day")).agg(
+        F.count(F.lit(1)).alias("n_lines")
+    )
+    warehouse.replace_days("run_day_coverage", stamp(coverage, loaded_at), ["invoice_day"])
 
     # 7. checks (stored with the load), then clean up the staging data
     checks = day_checks(warehouse, lines, replies, staged, first, last, selected)
@@ -184,11 +189,15 @@ def facts_of_run_date(warehouse: Warehouse, run_day) -> DataFrame:
     return stored_facts(warehouse, run_day, run_day)
 
 
-def load_rates(warehouse: Warehouse, replies: DataFrame, first_day, last_day, loaded_at=None) -> None:
-    """Replace the dim_fx_rate partitions of the requested days [first_day, last_day]."""
+def load_rates(warehouse: Warehouse, replies: DataFrame, first_day=None, last_day=None, loaded_at=None, days=None) -> None:
+    """Replace the dim_fx_rate partitions of the requested days [first_day, last_day], or of ``days``."""
     warehouse.ensure_all()
-    day_replies = landed.replies_for_days(replies, first_day=_day(first_day), last_day=_day(last_day))
-    new_rates = rates.dim_fx_rate(day_replies).withColumn("run_date", F.to_date("file_date"))
+    requested = text_day(F.col("requested_for"))
+    if days is not None:
+        chosen = replies.where(requested.isin([F.lit(_day(d)) for d in days]))
+    else:
+        chosen = replies.where(requested.between(F.lit(_day(first_day)), F.lit(_day(last_day))))
+    new_rates = rates.dim_fx_rate(chosen).withColumn("run_date", F.to_date("file_date"))
     warehouse.replace_days("dim_fx_rate", stamp(new_rates, loaded_at or _now()), ["exchange"])
 
 
@@ -241,3 +250,45 @@ FILE_TOTALS_SQL = """
 SELECT file_name, count(*) AS n_lines, min(landed_at) AS landed_at
 FROM invoice_lines
 GROUP BY file_name"""
+
+
+def changed_rate_days(warehouse: Warehouse, replies: DataFrame) -> DataFrame:
+    """Stored requested days whose rate rows differ from those of the reply chosen now."""
+    stored = warehouse.read("dim_fx_rate").select("exchange", "file_date", "rates", "date", "base")
+    stored_days = stored.select("file_date").distinct()
+    current = (
+        rates.dim_fx_rate(replies)
+        .select("exchange", "file_date", "rates", "date", "base")
+        .join(stored_days, "file_date", "left_semi")
+    )
+    key = ["exchange", "file_date"]
+    both = stored.alias("s").join(current.alias("c"), key, "full")
+    differs = ~(
+        F.col("s.rates").eqNullSafe(F.col("c.rates"))
+        & F.col("s.date").eqNullSafe(F.col("c.date"))
+        & F.col("s.base").eqNullSafe(F.col("c.base"))
+    )
+    return both.where(differs).select(F.to_date("file_date").alias("run_date")).distinct()
+
+
+def restate_after_late_rates(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    lines: DataFrame,
+    countries: DataFrame | None,
+    replies: DataFrame,
+    changes: DataFrame,
+    loaded_at=None,
+) -> list[dt.date]:
+    """Replace the rates of requested days whose chosen reply changed, then reload the run days
+    whose facts took another rate (``changes`` is the output of ``late_rate_changes``).
+
+    Returns the reloaded run days. Both day lists are bounded by the calendar.
+    """
+    rate_days = [r[0] for r in changed_rate_days(warehouse, replies).collect()]
+    if rate_days:
+        load_rates(warehouse, replies, loaded_at=loaded_at, days=rate_days)
+    run_days = sorted(r[0] for r in changes.select("run_date").distinct().collect())
+    if run_days:
+        load_days(spark, warehouse, lines, countries, replies, days=run_days, loaded_at=loaded_at)
+    return run_days

@@ -104,6 +104,26 @@ def multi_currency_report(fact: DataFrame, dim_date: DataFrame | None, dim_fx_ra
     return report_columns(priced_facts(fact, dim_date, dim_fx_rate, start, end))
 
 
+def stored_report(warehouse, start="2010-01-01", end="2010-02-01") -> DataFrame:
+    """The multi-currency report served from the stored star schema.
+
+    Invoice times do not follow run days (late lines), so the run days whose
+    lines fall in [start, end) are read from the small coverage table and
+    semi-joined on the fact's partition column: Spark prunes every other
+    run-day partition at run time (dynamic partition pruning).
+    """
+    covered = (
+        warehouse.read("run_day_coverage")
+        .where(
+            (F.col("invoice_day") >= F.lit(start).cast("date")) & (F.col("invoice_day") < F.lit(end).cast("date"))
+        )
+        .select("run_date")
+        .distinct()
+    )
+    facts = warehouse.read("fact_transaction").join(covered, "run_date", "left_semi")
+    return multi_currency_report(facts, warehouse.read("dim_date"), warehouse.read("dim_fx_rate"), start, end)
+
+
 def revenue_over_time(report: DataFrame) -> DataFrame:
     """Revenue per calendar month and local currency, in GBP and local currency."""
     return report.groupBy(month_start(F.col("invoice_date")).alias("month"), "local_currency").agg(

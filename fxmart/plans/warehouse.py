@@ -95,8 +95,16 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("run_date", T.DateType()),
         ]
     ),
+    "run_day_coverage": T.StructType(
+        [
+            T.StructField("invoice_day", T.DateType()),
+            T.StructField("n_lines", T.LongType()),
+            T.StructField("extracted_at", T.TimestampNTZType()),
+            T.StructField("run_date", T.DateType()),
+        ]
+    ),
 }
-PARTITIONED = {"dim_date", "dim_fx_rate", "fact_transaction", "quarantine", "load_checks"}
+PARTITIONED = {"dim_date", "dim_fx_rate", "fact_transaction", "quarantine", "load_checks", "run_day_coverage"}
 
 
 def _hadoop_path(spark: SparkSession, path: str):

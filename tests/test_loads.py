@@ -92,3 +92,41 @@ def test_load_from_sql_appends_or_replaces(spark, sf001, scratch):
     first = loads.load_from_sql(spark, warehouse, "t", sql, truncate=True).count()
     assert loads.load_from_sql(spark, warehouse, "t", sql).count() == 2 * first
     assert loads.load_from_sql(spark, warehouse, "t", sql, truncate=True).count() == first
+
+
+def test_restating_days_after_late_rates_matches_a_fresh_load(spark, sf001, scratch):
+    from fxmart.operators import model, rates, restatement, staging
+
+    lines, countries, replies = _inputs(spark, sf001)
+    last = FIRST + dt.timedelta(days=3)
+    # Load each day as it was loaded when its file landed: only replies fetched by then.
+    warehouse = Warehouse(spark, f"{scratch}/as-landed")
+    landings = {
+        r.run_date: r.landed_at
+        for r in landed.scan_daily_files(lines, FIRST, last).groupBy("run_date").agg(F.max("landed_at").alias("landed_at")).collect()
+    }
+    for day in sorted(landings):
+        known = replies.where(F.col("fetched_at") <= F.lit(landings[day]))
+        loads.load_rates(warehouse, known, FIRST - dt.timedelta(days=7), day)
+        loads.load_days(spark, warehouse, lines, countries, known, day, day, check=False)
+    typed = staging.typed_invoice_lines(landed.scan_daily_files(lines, FIRST, last).drop("run_date"))
+    rated = model.fx_rate_lookup(model.country_lookup(typed, model.dim_country(countries)), rates.dim_fx_rate(replies))
+    changes = restatement.late_rate_changes(rated, replies)
+    loads.restate_after_late_rates(spark, warehouse, lines, countries, replies, changes)
+    fresh = Warehouse(spark, f"{scratch}/fresh")
+    loads.load_rates(fresh, replies, FIRST - dt.timedelta(days=7), last)
+    loads.load_days(spark, fresh, lines, countries, replies, FIRST, last)
+    assert _tables(warehouse)["fact_transaction"] == _tables(fresh)["fact_transaction"]
+
+
+def test_stored_report_prunes_run_days_and_matches(spark, sf001, scratch):
+    from fxmart.plans import jobs, reports
+
+    lines, countries, replies = _inputs(spark, sf001)
+    warehouse = Warehouse(spark, f"{scratch}/report")
+    loads.load_days(spark, warehouse, lines, countries, replies, "2009-12-01", "2010-02-10")
+    stored = reports.stored_report(warehouse, "2010-01-01", "2010-02-01")
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan.lower() or "PartitionFilters: [isnotnull(run_date" in plan
+    expected = jobs.multi_currency_report(spark, sf001, "2010-01-01", "2010-02-01")
+    assert normalise(tuple(r) for r in stored.collect()) == normalise(tuple(r) for r in expected.collect())
