@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import BLANK_CHARS
+from .text import BLANK_CHARS, strip_blanks
 
 # Accepted text forms (Java regex; \z anchors at the true end of the text).
 INTEGER_TEXT = rf"^{BLANK_CHARS}*-?[0-9]+{BLANK_CHARS}*\z"
@@ -23,14 +23,12 @@ SMALL_INTEGER_TEXT = rf"^{BLANK_CHARS}*[+-]?[0-9]+{BLANK_CHARS}*\z"
 
 def parse_int(col: Column, sql_type: str = "int") -> Column:
     """Optional minus sign and digits, surrounding white space ignored."""
-    digits = F.regexp_extract(col, r"-?[0-9]+", 0)
-    return F.when(col.rlike(INTEGER_TEXT), digits.try_cast(sql_type))
+    return F.when(col.rlike(INTEGER_TEXT), strip_blanks(col).try_cast(sql_type))
 
 
 def parse_code(col: Column, sql_type: str = "smallint") -> Column:
     """Integer code such as '008' (gives 8); an optional sign is accepted."""
-    digits = F.regexp_extract(col, r"[+-]?[0-9]+", 0)
-    return F.when(col.rlike(SMALL_INTEGER_TEXT), digits.try_cast(sql_type))
+    return F.when(col.rlike(SMALL_INTEGER_TEXT), strip_blanks(col).try_cast(sql_type))
 
 
 def parse_decimal(col: Column, precision: int = 12, scale: int = 2) -> Column:
@@ -44,15 +42,14 @@ def parse_whole_number(col: Column) -> Column:
 
 
 def parse_timestamp(col: Column) -> Column:
-    """'yyyy-MM-dd' then a space or 'T', then 'HH:mm' or 'HH:mm:ss', without zone."""
-    normal = F.concat(
-        F.regexp_extract(col, TIMESTAMP_TEXT, 1),
-        F.lit(" "),
-        F.regexp_extract(col, TIMESTAMP_TEXT, 2),
-        F.when(F.regexp_extract(col, TIMESTAMP_TEXT, 3) == "", F.lit(":00")).otherwise(
-            F.regexp_extract(col, TIMESTAMP_TEXT, 3)
-        ),
-    )
+    """'yyyy-MM-dd' then a space or 'T', then 'HH:mm' or 'HH:mm:ss', without zone.
+
+    One regular expression validates the form; the value is then normalised
+    with plain string functions (a 'T' becomes a space, missing seconds are
+    ':00') and cast, so an impossible date such as 2011-02-30 gives NULL.
+    """
+    spaced = F.translate(col, "T", " ")
+    normal = F.when(F.char_length(col) == 16, F.concat(spaced, F.lit(":00"))).otherwise(spaced)
     return F.when(col.rlike(TIMESTAMP_TEXT), normal.try_cast("timestamp_ntz"))
 
 

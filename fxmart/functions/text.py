@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 # form feed and vertical tab.
 BLANK_CHARS = r"[ \t\n\r\f\x0B]"
 BLANK_CELL = rf"^{BLANK_CHARS}*\z"
+WHITESPACE = " \t\n\r\f\x0b"
+
+
+def strip_blanks(col: Column) -> Column:
+    """``col`` without leading and trailing white space (spaces, tabs, newlines)."""
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def blank_to_null(col: Column) -> Column:
     """Empty or whitespace-only text becomes NULL; any other text is kept untrimmed."""
-    return F.when(~col.rlike(BLANK_CELL), col)
+    return F.when(strip_blanks(col) != F.lit(""), col)
 
 
 def blanks_to_null(df, columns):

@@ -177,6 +177,7 @@ def number_within_day(
     sizes = keyed.groupBy(day_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(day_col).orderBy("_bucket")
     offsets = sizes.select(day_col, "_bucket", (F.sum("_n").over(before) - F.col("_n")).alias("_offset"))
+    # At most one row per (day, bucket): bounded by the calendar times the bucket count.
     ranked = keyed.join(F.broadcast(offsets), [day_col, "_bucket"]).withColumn(
         "_rank",
         F.row_number().over(
@@ -205,10 +206,15 @@ def fact_rows(typed: DataFrame, countries: DataFrame, rates: DataFrame) -> DataF
     )
 
 
+def number_fact_rows(rows: DataFrame, buckets: int = 64) -> DataFrame:
+    """Give fact rows their ids (see :func:`number_within_day`)."""
+    keyed = rows.withColumn("_cents", (F.col("price") * 100).cast("bigint"))
+    return number_within_day(keyed, "run_date", FACT_ORDER, FACT_BUCKET_COLUMNS, buckets).select(*FACT_COLUMNS)
+
+
 def fact_transaction(typed: DataFrame, countries: DataFrame, rates: DataFrame, buckets: int = 64) -> DataFrame:
     """Typed lines with country, date and rate keys; unmatched and repeated lines are kept."""
-    rows = fact_rows(typed, countries, rates).withColumn("_cents", (F.col("price") * 100).cast("bigint"))
-    return number_within_day(rows, "run_date", FACT_ORDER, FACT_BUCKET_COLUMNS, buckets).select(*FACT_COLUMNS)
+    return number_fact_rows(fact_rows(typed, countries, rates), buckets)
 
 
 # Reference SQL (DuckDB dialect); composed with the typed-line and reply CTEs.

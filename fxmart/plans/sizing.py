@@ -50,3 +50,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new folder below the shared folder and read it back.
+
+    Cuts the lineage: later passes over the result read the written rows, and
+    a lost executor costs a re-read, not a recomputation from the landed text.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -52,9 +52,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than cores over all cores.
+
+    Parsing landed text is CPU-bound and runs before any shuffle, so a small
+    file read by one or two tasks would leave the other cores idle. Large
+    inputs already have many more splits than cores and are returned as they
+    are (the check is made at planning time and costs no job).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     """Landed invoice lines, one row per line of a landed transaction file."""
-    return read_table(spark, root, "invoice_lines").select(*INVOICE_COLUMNS)
+    return spread(read_table(spark, root, "invoice_lines").select(*INVOICE_COLUMNS))
 
 
 def country_currency(spark: SparkSession, root: str) -> DataFrame:
@@ -114,8 +128,10 @@ def invoice_lines_with_position(spark: SparkSession, root: str) -> DataFrame:
     The position tells repeated rows apart without any shuffle, and does not
     depend on how the scan is split into tasks.
     """
-    return read_table(spark, root, "invoice_lines").select(
-        *INVOICE_COLUMNS,
-        F.col("_metadata.file_path").alias("line_file"),
-        F.col("_metadata.row_index").alias("line_row"),
+    return spread(
+        read_table(spark, root, "invoice_lines").select(
+            *INVOICE_COLUMNS,
+            F.col("_metadata.file_path").alias("line_file"),
+            F.col("_metadata.row_index").alias("line_row"),
+        )
     )
