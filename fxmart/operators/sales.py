@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import epoch_seconds, month_start, week_day
 from ..functions.money import line_total, money_sum
-from ..plans.sizing import bounded_broadcast
+from ..plans.sizing import bounded_broadcast, materialize
 from .ranking import count_smaller, nearest_rank
 from .staging import is_sale
 
@@ -45,18 +45,23 @@ def rfm_segments(typed: DataFrame) -> DataFrame:
     customers with a strictly smaller metric; ranks come from
     :func:`count_smaller`, so no single task sorts all customers.
     """
-    last_time = typed.agg(F.max("invoice_date")).first()[0]
-    known = typed.where(F.col("customer_id").isNotNull())
     sale = is_sale(F.col("invoice_id"))
-    per = known.groupBy("customer_id").agg(
-        F.max(F.when(sale, F.to_date("invoice_date"))).alias("_last_sale_day"),
-        F.countDistinct(F.when(sale, F.col("invoice_id"))).alias("frequency"),
-        money_sum(_amount()).alias("monetary"),
-        F.max(sale.cast("int")).alias("_has_sale"),
+    # One pass over the lines: unknown customers form their own group, which
+    # only contributes to the reference day (the latest invoice time of all lines).
+    per = materialize(
+        typed.groupBy("customer_id").agg(
+            F.max("invoice_date").alias("_last_time"),
+            F.max(F.when(sale, F.to_date("invoice_date"))).alias("_last_sale_day"),
+            F.countDistinct(F.when(sale, F.col("invoice_id"))).alias("frequency"),
+            money_sum(_amount()).alias("monetary"),
+            F.max(sale.cast("int")).alias("_has_sale"),
+        ),
+        "rfm-customers",
     )
+    last_time = per.agg(F.max("_last_time")).first()[0]
     reference_day = F.date_add(F.lit(last_time).cast("date"), 1)
     buyers = (
-        per.where(F.col("_has_sale") == 1)
+        per.where(F.col("customer_id").isNotNull() & (F.col("_has_sale") == 1))
         .withColumn("recency_days", F.datediff(reference_day, F.col("_last_sale_day")))
         .withColumn("_neg_recency", -F.col("recency_days"))
     )

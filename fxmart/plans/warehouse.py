@@ -162,14 +162,14 @@ class Warehouse:
     def replace_days(self, name: str, rows: DataFrame, sort_cols: list[str] | None = None) -> None:
         """Replace the run-day partitions present in ``rows``; other partitions stay.
 
-        Rows are range-partitioned by (run_date, sort columns) before the write,
-        so a large day is split over several tasks while each task writes few,
-        sorted files.
+        Rows are rebalanced by run day before the write: each day goes to one
+        task, so it lands in one file, while adaptive execution splits a day
+        that is too large for one task and merges small ones. Within a task
+        rows are sorted by (run_date, sort columns) for tight Parquet statistics.
         """
         columns = [f.name for f in SCHEMAS[name].fields]
-        laid_out = rows.select(*columns).repartitionByRange(PARTITION, *(sort_cols or []))
-        if sort_cols:
-            laid_out = laid_out.sortWithinPartitions(PARTITION, *sort_cols)
+        laid_out = rows.select(*columns).hint("rebalance", PARTITION)
+        laid_out = laid_out.sortWithinPartitions(PARTITION, *(sort_cols or []))
         (
             laid_out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
