@@ -86,6 +86,19 @@ def _any_bad():
     return F.col("bad_quantity") | F.col("bad_price") | F.col("bad_invoice_date") | F.col("bad_customer_id")
 
 
+def keep_where(df: DataFrame, condition) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, evaluated where the rows already are.
+
+    A plain filter on parsed values is moved by the optimizer below any
+    earlier repartition, into the scan's tasks, with every parser inlined;
+    for a file read by few tasks that parses everything in those few tasks.
+    Keeping rows with a generator leaves the condition in place, after the
+    rows have been spread over all cores.
+    """
+    row = F.when(condition, F.struct(*[F.col(c) for c in df.columns]))
+    return df.select(F.inline(F.array_compact(F.array(row))))
+
+
 def typed_invoice_lines(raw: DataFrame, keep_extra: bool = False) -> DataFrame:
     """Valid landed lines with typed cells, repeats kept.
 
@@ -94,14 +107,14 @@ def typed_invoice_lines(raw: DataFrame, keep_extra: bool = False) -> DataFrame:
     """
     staged = stage_invoice_lines(raw)
     extra = [c for c in raw.columns if c not in INVOICE_COLUMNS] if keep_extra else []
-    return staged.where(~_any_bad()).select(*TYPED_COLUMNS, *extra)
+    return keep_where(staged, ~_any_bad()).select(*TYPED_COLUMNS, *extra)
 
 
 def quarantine_bad_lines(raw: DataFrame) -> DataFrame:
     """Landed lines that cannot be typed, with the failing columns named in order."""
     staged = stage_invoice_lines(raw)
     bad_columns = F.concat_ws(",", *[F.when(F.col(f"bad_{c}"), F.lit(c)) for c in PARSED_COLUMNS])
-    return staged.where(_any_bad()).select(
+    return keep_where(staged, _any_bad()).select(
         "file_name",
         "run_date",
         "invoice_id",
