@@ -53,16 +53,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer input splits than cores over all cores.
-
-    Parsing landed text is CPU-bound and runs before any shuffle, so a small
-    file read by one or two tasks would leave the other cores idle. Large
-    inputs already have many more splits than cores and are returned as they
-    are (the check is made at planning time and costs no job).
+    """Rewrite a scan with fewer input splits than cores into one file per core.
+
+    Parsing landed text is CPU-bound and filters on parsed values are pushed
+    into the scan, so a small file stored as one row group would be parsed
+    by one task. Such an input is written once, spread over all cores, to the
+    shared folder and read from there. Large inputs already have many more
+    splits than cores and are returned as they are (the check is made at
+    planning time and costs no job).
     """
+    from ..plans.sizing import materialize
+
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return materialize(df.repartition(cores), "spread-input")
     return df
 
 
