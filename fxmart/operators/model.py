@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..functions.calendar import epoch_seconds, iso_week, week_day
 from ..functions.parsing import parse_code
 from ..functions.text import blank_to_null
-from ..plans.sizing import bounded_broadcast
 from ..sources.landed import COUNTRY_COLUMNS
 
 COUNTRY_DIM_COLUMNS = ["id", "entity", "currency", "alpha_code", "numeric_code", "minor_unit"]
@@ -35,9 +34,6 @@ FACT_COLUMNS = [
 ]
 LOOKUP_COLUMNS = ["invoice_id", "stock_code", "invoice_date", "run_date", "country", "country_id", "alpha_code"]
 
-# Upper bounds for dimensions that are broadcast to every task.
-MAX_COUNTRY_ROWS = 100_000
-MAX_RATE_ROWS = 5_000_000
 
 
 def _checked_code(col: Column, name: str) -> Column:
@@ -97,19 +93,17 @@ def dim_date(typed: DataFrame) -> DataFrame:
     )
 
 
-def country_lookup(typed: DataFrame, countries: DataFrame, check_size: bool = True) -> DataFrame:
+def country_lookup(typed: DataFrame, countries: DataFrame) -> DataFrame:
     """Attach country_id and alpha_code; the line's country is upper-cased, never trimmed.
 
     Lines that match no entity keep NULL ids; an entity with two currencies
     yields two rows. All typed columns are kept; callers project.
     """
     dim = countries.select(F.col("id").alias("country_id"), "entity", "alpha_code")
-    if check_size:
-        dim = bounded_broadcast(dim, MAX_COUNTRY_ROWS)
     return typed.join(dim, F.upper(typed["country"]) == dim["entity"], "left").drop("entity")
 
 
-def fx_rate_lookup(looked_up: DataFrame, rates: DataFrame, check_size: bool = True) -> DataFrame:
+def fx_rate_lookup(looked_up: DataFrame, rates: DataFrame) -> DataFrame:
     """Attach fx_rate_id and rate for the line's currency on its invoice day (not its run day).
 
     NULL codes never match; base is not part of the key, so GBP lines need a
@@ -121,8 +115,6 @@ def fx_rate_lookup(looked_up: DataFrame, rates: DataFrame, check_size: bool = Tr
         F.to_date("file_date").alias("_rate_day"),
         F.col("rates").alias("rate"),
     )
-    if check_size:
-        dim = bounded_broadcast(dim, MAX_RATE_ROWS)
     cond = (looked_up["alpha_code"] == dim["exchange"]) & (F.to_date(looked_up["invoice_date"]) == dim["_rate_day"])
     return looked_up.join(dim, cond, "left").drop("exchange", "_rate_day")
 

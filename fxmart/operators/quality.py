@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from .. import SPAN_END, SPAN_START
 from ..functions.money import line_total, money_sum
 from ..functions.parsing import text_day
-from ..plans.sizing import bounded_broadcast
 from .rates import parse_replies
 
 STAR_TABLES = ["dim_country", "dim_date", "dim_fx_rate", "fact_transaction"]
-MAX_DAYS = 1_000_000
 
 
 def calendar(first_day=SPAN_START, last_day=SPAN_END, spark=None, like: DataFrame | None = None) -> DataFrame:
@@ -46,14 +44,8 @@ def missing_rates_report(rated: DataFrame, dim_fx_rate: DataFrame) -> DataFrame:
     per = missing.groupBy("alpha_code", F.to_date("invoice_date").alias("invoice_day")).agg(
         F.count(F.lit(1)).alias("n_lines")
     )
-    quoted = bounded_broadcast(
-        dim_fx_rate.select(F.col("exchange").alias("alpha_code")).distinct().withColumn("_quoted", F.lit(True)),
-        MAX_DAYS,
-    )
-    replied = bounded_broadcast(
-        dim_fx_rate.select(F.to_date("file_date").alias("invoice_day")).distinct().withColumn("_replied", F.lit(True)),
-        MAX_DAYS,
-    )
+    quoted = dim_fx_rate.select(F.col("exchange").alias("alpha_code")).distinct().withColumn("_quoted", F.lit(True))
+    replied = dim_fx_rate.select(F.to_date("file_date").alias("invoice_day")).distinct().withColumn("_replied", F.lit(True))
     joined = per.join(quoted, "alpha_code", "left").join(replied, "invoice_day", "left")
     reason = (
         F.when(F.col("alpha_code").isNull(), F.lit("no_code"))

@@ -15,10 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import text_day
-from ..plans.sizing import bounded_broadcast
 from .rates import RATE_TYPE, parse_replies
 
-MAX_VERSION_ROWS = 20_000_000
 
 
 def reply_versions(replies: DataFrame) -> DataFrame:
@@ -42,7 +40,7 @@ def reply_versions(replies: DataFrame) -> DataFrame:
 
 def rates_at_landing(rated: DataFrame, replies: DataFrame) -> DataFrame:
     """Add ``rate_at_load``: the rate the line's file would have been loaded with."""
-    versions = bounded_broadcast(reply_versions(replies), MAX_VERSION_ROWS).alias("v")
+    versions = reply_versions(replies).alias("v")
     lines = rated.withColumn("_invoice_day", F.to_date("invoice_date")).alias("l")
     cond = (
         (F.col("l.alpha_code") == F.col("v.exchange"))

@@ -1,24 +1,11 @@
-"""Size checks that guard broadcasts and session settings read from the running session."""
+"""Intermediate tables of a job: written once to the shared folder, removed when the application ends."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
-
-    The row count is checked on a bounded read (``limit(max_rows + 1)``), so the
-    check never scans more than the bound. Beyond it the frame is returned
-    without a hint and the planner falls back to a shuffled join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     existing = spark.sparkContext.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="fxmart-")
     spark.sparkContext.setCheckpointDir(folder)
@@ -43,21 +30,42 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _hadoop_path(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder below the shared folder for one job run."""
-    base = shared_folder(spark)
-    path = f"{base}/fxmart/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The name of a new folder below the shared folder, for one run of a job.
+
+    Whatever the job writes there is removed when the Spark application ends.
+    """
+    folder = f"{shared_folder(spark)}/fxmart/{purpose}-{uuid.uuid4().hex}"
+    path, files = _hadoop_path(spark, folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
+class Stored:
+    """Rows written once to a fresh folder of this run; ``rows`` reads them back."""
+
+    def __init__(self, df: DataFrame, purpose: str):
+        self._spark = df.sparkSession
+        self._folder = fresh_folder(self._spark, purpose)
+        df.write.mode("overwrite").parquet(self._folder)
+        self.rows = self._spark.read.schema(df.schema).parquet(self._folder)
+
+    def discard(self) -> None:
+        """Remove the written rows, once nothing reads them any more."""
+        path, files = _hadoop_path(self._spark, self._folder)
+        files.delete(path, True)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to a new folder below the shared folder and read it back.
+    """Write ``df`` once to a fresh folder and read it back.
 
     Cuts the lineage: later passes over the result read the written rows, and
     a lost executor costs a re-read, not a recomputation from the landed text.
     """
-    path = fresh_folder(df.sparkSession, purpose)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return Stored(df, purpose).rows

@@ -16,7 +16,7 @@ from .. import SPAN_END, SPAN_START
 from ..operators import baskets, model, modelling, quality, rates, restatement, sales, sketches, staging
 from ..sources import landed
 from . import current_rates, landing, loads, reports
-from .sizing import bounded_broadcast, fresh_folder
+from .intermediate import fresh_folder
 from .star import build_star, load_star
 from .warehouse import Warehouse
 
@@ -152,7 +152,7 @@ def _star_for_range(spark: SparkSession, root: str, start, end):
     typed = staging.typed_invoice_lines(lines)
     if start is not None or end is not None:
         days = staging.lines_in_date_range(typed, start or "0001-01-01", end or "9999-12-31")
-        run_days = bounded_broadcast(days.select("run_date").distinct(), 1_000_000)
+        run_days = days.select("run_date").distinct()
         lines = landed.with_run_date(lines).join(run_days, "run_date", "left_semi").drop("run_date")
     return build_star(lines, landed.country_currency(spark, root), landed.fx_replies(spark, root))
 

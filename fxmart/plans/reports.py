@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from .. import BASE_CURRENCY
 from ..functions.calendar import month_start
 from ..functions.money import convert_total, convert_unit, line_total, money_sum
-from ..operators.model import MAX_RATE_ROWS
-from .sizing import bounded_broadcast
 
 REPORT_COLUMNS = [
     "transaction_id",
@@ -62,15 +60,12 @@ def priced_facts(fact: DataFrame, dim_date: DataFrame | None, dim_fx_rate: DataF
             F.col("id").alias("date_id"), F.to_date("date_time").alias("_day")
         )
         dated = facts.join(dates, "date_id")
-    rates = bounded_broadcast(
-        dim_fx_rate.select(
+    rates = dim_fx_rate.select(
             F.col("id").alias("fx_rate_id"),
             F.col("exchange"),
             F.col("rates"),
             F.to_date("date").alias("fx_date"),
-        ),
-        MAX_RATE_ROWS,
-    )
+        )
     return dated.join(rates, "fx_rate_id")
 
 
@@ -224,12 +219,9 @@ def running_revenue_ytd(report: DataFrame) -> DataFrame:
 
 def cross_currency_report(report: DataFrame, dim_fx_rate: DataFrame, target: str = "CCU") -> DataFrame:
     """Report lines restated in one target currency through GBP, at the target's rate on each day."""
-    target_rates = bounded_broadcast(
-        dim_fx_rate.where(F.col("exchange") == F.lit(target)).select(
+    target_rates = dim_fx_rate.where(F.col("exchange") == F.lit(target)).select(
             F.to_date("file_date").alias("invoice_date"), F.col("rates").alias("target_rate")
-        ),
-        MAX_RATE_ROWS,
-    )
+        )
     joined = report.join(target_rates, "invoice_date")
     return joined.select(
         "transaction_id",
@@ -247,12 +239,9 @@ def cross_currency_report(report: DataFrame, dim_fx_rate: DataFrame, target: str
 
 def constant_currency_revenue(report: DataFrame, dim_fx_rate: DataFrame, reference_day: str = "2010-01-04") -> DataFrame:
     """Monthly local revenue at actual rates and at one reference day's rates."""
-    ref = bounded_broadcast(
-        dim_fx_rate.where(F.to_date("file_date") == F.lit(reference_day).cast("date")).select(
+    ref = dim_fx_rate.where(F.to_date("file_date") == F.lit(reference_day).cast("date")).select(
             F.col("exchange").alias("local_currency"), F.col("rates").alias("ref_rate")
-        ),
-        MAX_RATE_ROWS,
-    )
+        )
     rows = report.join(ref, "local_currency", "left").withColumn(
         "_constant",
         convert_total(F.col("base_unit_price"), F.col("unit_quantity"), F.col("ref_rate")),
@@ -281,12 +270,8 @@ def revenue_by_country_month(fact: DataFrame, dim_country: DataFrame, dim_fx_rat
     date_id suffices). Both dimensions are bounded and broadcast, so the facts
     are aggregated without any shuffle join.
     """
-    countries = bounded_broadcast(
-        dim_country.select(F.col("id").alias("country_id"), "entity", "alpha_code"), 100_000
-    )
-    rates = bounded_broadcast(
-        dim_fx_rate.select(F.col("id").alias("fx_rate_id"), F.col("rates").alias("_rate")), MAX_RATE_ROWS
-    )
+    countries = dim_country.select(F.col("id").alias("country_id"), "entity", "alpha_code")
+    rates = dim_fx_rate.select(F.col("id").alias("fx_rate_id"), F.col("rates").alias("_rate"))
     facts = fact.join(countries, "country_id", "left").join(rates, "fx_rate_id", "left")
     priced = F.col("_rate").isNotNull() & F.col("date_id").isNotNull()
     local = F.when(priced, convert_total(F.col("price"), F.col("quantity"), F.col("_rate")))

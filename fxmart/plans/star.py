@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import model, rates, staging
 from ..sources import landed
-from .sizing import materialize
+from .intermediate import materialize
 
 
 class Star:
