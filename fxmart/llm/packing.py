@@ -26,7 +26,8 @@ def sequence_bound(lengths: np.ndarray, capacity: int) -> int:
         return 0
     sizes = np.sort(lengths.astype(np.int64))
     sums = np.concatenate([[0], np.cumsum(sizes)])
-    cuts = np.unique(np.concatenate([[0], sizes[sizes <= capacity // 2]]))
+    half = capacity // 2
+    cuts = np.unique(np.concatenate([[0], sizes[sizes <= half], np.minimum(half, capacity + 1 - sizes[sizes > half])]))
     low = np.searchsorted(sizes, cuts, "left")
     high = np.maximum(low, np.searchsorted(sizes, capacity - cuts, "right"))
     best = int((len(sizes) - high + -(-(sums[high] - sums[low]) // capacity)).max())
