@@ -170,14 +170,16 @@ def number_within_day(
     before = Window.partitionBy(day_col).orderBy("_bucket")
     offsets = sizes.select(day_col, "_bucket", (F.sum("_n").over(before) - F.col("_n")).alias("_offset"))
     # At most one row per (day, bucket): bounded by the calendar times the bucket count.
-    ranked = keyed.join(F.broadcast(offsets), [day_col, "_bucket"]).withColumn(
+    offsets = offsets.toDF("_day", "_in_bucket", "_offset")
+    same = F.col(day_col).eqNullSafe(F.col("_day")) & (F.col("_bucket") == F.col("_in_bucket"))
+    ranked = keyed.join(F.broadcast(offsets), same).withColumn(
         "_rank",
         F.row_number().over(
             Window.partitionBy(day_col, "_bucket").orderBy(*[F.asc_nulls_last(c) for c in order_cols])
         ),
     )
-    ident = F.unix_date(F.col(day_col)).cast("bigint") * FACT_ID_FACTOR + F.col("_offset") + F.col("_rank") - 1
-    return ranked.withColumn(id_col, ident).drop("_bucket", "_offset", "_rank")
+    ident = F.coalesce(F.unix_date(F.col(day_col)), F.lit(-1)).cast("bigint") * FACT_ID_FACTOR + F.col("_offset") + F.col("_rank") - 1
+    return ranked.withColumn(id_col, ident).drop("_bucket", "_in_bucket", "_day", "_offset", "_rank")
 
 
 def fact_rows(typed: DataFrame, countries: DataFrame, rates: DataFrame) -> DataFrame:

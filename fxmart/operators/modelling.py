@@ -7,18 +7,25 @@ history is gathered on the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import SPAN_START
 from ..functions.calendar import month_start
 from ..functions.money import line_total, money_sum
 from .staging import is_sale
 
 
 def rfm_features(typed: DataFrame) -> DataFrame:
-    """Per customer with a sale line: recency (days), frequency (sale invoices), monetary (net GBP)."""
+    """Per customer with a sale line: recency (days), frequency (sale invoices), monetary (net GBP).
+
+    A customer whose sales are all undated counts as last seen when records
+    began; one whose lines are all unpriced spent nothing.
+    """
     last_time = typed.agg(F.max("invoice_date")).first()[0]
     reference_day = F.date_add(F.lit(last_time).cast("date"), 1)
     sale = is_sale(F.col("invoice_id"))
@@ -29,9 +36,9 @@ def rfm_features(typed: DataFrame) -> DataFrame:
     )
     return per.where(F.col("frequency") > 0).select(
         "customer_id",
-        F.datediff(reference_day, F.col("_last_sale_day")).alias("recency_days"),
+        F.datediff(reference_day, F.coalesce("_last_sale_day", F.lit(SPAN_START).cast("date"))).alias("recency_days"),
         "frequency",
-        "monetary",
+        F.coalesce("monetary", F.lit(0)).alias("monetary"),
     )
 
 
@@ -61,16 +68,24 @@ def customer_segments_kmeans(typed: DataFrame, k: int = 4, seed: int = 17, max_i
     )
 
 
-def revenue_forecast(monthly: DataFrame, horizon: int = 3, history: int = 12) -> DataFrame:
+def revenue_forecast(monthly: DataFrame, last_day: dt.date, horizon: int = 3) -> DataFrame:
     """Next ``horizon`` months of GBP and local revenue per currency from a linear trend.
 
     ``monthly`` has (month, local_currency, total_base_price, total_local_price).
-    The trend is fitted by least squares over each currency's last ``history``
-    months (month index as x); sums of x, y, xy and x^2 per currency give the
-    slope and intercept, and the forecast extends it from the last month.
+    ``last_day`` is the last day with invoices; a month it doesn't complete is
+    left out. The trend is fitted by least squares over each currency's months
+    from its first one on (month index as x), a month without revenue counting
+    as zero. Sums of x, y, xy and x^2 per currency give the slope and intercept.
+    Every currency is forecast for the same months, those after the last whole one.
     """
-    w = Window.partitionBy("local_currency").orderBy(F.col("month").desc())
-    recent = monthly.withColumn("_age", F.row_number().over(w)).where(F.col("_age") <= history)
+    next_day = last_day + dt.timedelta(days=1)
+    last_month = F.add_months(F.lit(next_day.replace(day=1)), -1)
+    known = monthly.where(F.col("month") <= last_month)
+    spans = known.groupBy("local_currency").agg(F.min("month").alias("_first"))
+    months = spans.select(
+        "local_currency", F.explode(F.expr("sequence(_first, add_months(date'%s', -1), interval 1 month)" % next_day.replace(day=1))).alias("month")
+    )
+    recent = months.join(known, ["local_currency", "month"], "left").fillna(0, ["total_base_price", "total_local_price"])
     x = F.months_between("month", F.lit("2000-01-01").cast("date")).cast("double")
     fitted = recent.select(
         "local_currency",

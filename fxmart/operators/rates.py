@@ -71,30 +71,32 @@ def _rate_rows(chosen: DataFrame) -> DataFrame:
         "file_date",
         F.col("reply.base").alias("base"),
         text_day(F.col("reply.date")).alias("quote_day"),
-        F.posexplode(entries).alias("pos", "entry"),
+        F.explode(entries).alias("entry"),
     ).select(
         "file_date",
         "base",
         "quote_day",
-        "pos",
         F.col("entry.key").alias("exchange"),
         F.col("entry.value").cast(RATE_TYPE).alias("rates"),
     )
 
 
-# Rate ids: day number times this factor plus the code's position in the day's reply.
-RATE_ID_FACTOR = 1 << 16
+def rate_id(exchange: Column, requested_day: Column) -> Column:
+    """A 60-bit id made of the currency and the requested day alone."""
+    digest = F.md5(F.concat_ws("|", exchange, requested_day.cast("string")))
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
 
 
 def dim_fx_rate(replies: DataFrame) -> DataFrame:
     """One GBP-based rate per currency and requested day, from the chosen replies.
 
-    ``id`` is ``unix_date(file_date) * 65536 + position of the code`` in the
-    reply's sorted codes: unique, repeatable, and independent of other days.
+    The id depends on the currency and the requested day alone, so a later
+    reply with more or other currencies never changes the ids that stored facts
+    refer to. The key check of the star schema reports ids that collide.
     """
     rows = _rate_rows(chosen_replies(replies))
     return rows.select(
-        (F.unix_date("file_date").cast("bigint") * RATE_ID_FACTOR + F.col("pos")).alias("id"),
+        rate_id(F.col("exchange"), F.col("file_date")).alias("id"),
         "exchange",
         "base",
         "rates",
@@ -354,8 +356,7 @@ chosen_flat AS (
     FROM chosen
 ),
 dim_fx_rate AS (
-    SELECT CAST((CAST(requested_for AS DATE) - DATE '1970-01-01') AS BIGINT) * 65536
-               + row_number() OVER (PARTITION BY requested_for ORDER BY exchange) - 1 AS id,
+    SELECT CAST('0x' || substr(md5(exchange || '|' || requested_for), 1, 15) AS BIGINT) AS id,
            exchange, base, TRY_CAST(rate_text AS DECIMAL(18,10)) AS rates,
            CAST(quote_day AS TIMESTAMP) AS date, CAST(CAST(requested_for AS DATE) AS TIMESTAMP) AS file_date
     FROM chosen_flat

@@ -40,7 +40,7 @@ def rfm_segments(typed: DataFrame) -> DataFrame:
     """Recency, frequency and monetary quintile scores (1-5) per customer with a sale line.
 
     A score is ``1 + floor(5 p)`` capped at 5, where p is the share of scored
-    customers with a strictly smaller metric; ranks come from
+    customers with a strictly smaller metric (none are smaller than a missing one); ranks come from
     :func:`count_smaller`, so no single task sorts all customers.
     """
     sale = is_sale(F.col("invoice_id"))
@@ -67,7 +67,7 @@ def rfm_segments(typed: DataFrame) -> DataFrame:
     ranked = count_smaller(count_smaller(count_smaller(buyers, "_neg_recency", "_r"), "frequency", "_f"), "monetary", "_m")
 
     def score(col: str) -> Column:
-        return F.least(F.lit(5), F.lit(1) + F.floor(F.col(col) * 5 / F.lit(max(n_buyers, 1)))).cast("int")
+        return F.least(F.lit(5), F.lit(1) + F.floor(F.coalesce(col, F.lit(0)) * 5 / F.lit(max(n_buyers, 1)))).cast("int")
 
     return ranked.select(
         "customer_id",
@@ -168,7 +168,9 @@ def stock_code_catalog(typed: DataFrame) -> DataFrame:
     usual = texts.groupBy("stock_code").agg(
         F.min(F.struct((-F.col("_n")).alias("_neg"), F.col("description"))).alias("_u")
     )
-    return per.join(usual, "stock_code", "left").select(
+    # Lines without a code form a row of their own, which keeps its description.
+    usual = usual.withColumnRenamed("stock_code", "_code")
+    return per.join(usual, F.col("stock_code").eqNullSafe(F.col("_code")), "left").select(
         "stock_code",
         F.col("_u.description").alias("description"),
         "n_descriptions",
@@ -219,11 +221,11 @@ def basket_size_stats(typed: DataFrame) -> DataFrame:
         (F.sum(F.col("size") * F.col("_n")) / F.sum("_n")).cast("double").alias("mean_lines"),
         F.max("size").alias("max_lines"),
     )
-    median = nearest_rank(sizes, ["month"], "size", "_n", 0.5).withColumnRenamed("size", "median_lines")
-    p90 = nearest_rank(sizes, ["month"], "size", "_n", 0.9).withColumnRenamed("size", "p90_lines")
+    median = nearest_rank(sizes, ["month"], "size", "_n", 0.5).toDF("_median_month", "median_lines")
+    p90 = nearest_rank(sizes, ["month"], "size", "_n", 0.9).toDF("_p90_month", "p90_lines")
     return (
-        stats.join(median, "month", "left")
-        .join(p90, "month", "left")
+        stats.join(median, F.col("month").eqNullSafe(F.col("_median_month")), "left")
+        .join(p90, F.col("month").eqNullSafe(F.col("_p90_month")), "left")
         .select("month", "n_invoices", "mean_lines", "median_lines", "p90_lines", "max_lines")
     )
 

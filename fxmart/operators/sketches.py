@@ -78,14 +78,15 @@ def heavy_hitter_stock_codes(
     )
 
 
-def stratified_line_sample(rows: DataFrame, fraction: float = 0.01, seed: int = 7, identity: list[str] | None = None) -> DataFrame:
+def stratified_line_sample(rows: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Bernoulli sample: each row kept independently with chance ``fraction``.
 
-    The draw is a hash of the row's identity columns and the seed, so the same
-    input, fraction and seed give the same rows whatever the partitioning;
-    every stratum (such as a country) is sampled at the same rate. The identity
-    must tell repeated rows apart (a file path and row position do).
+    The draw is a hash of the row's cells, the seed and a copy number that
+    tells repeated rows apart. The same rows, fraction and seed give the same
+    sample, whatever files and partitions they lie in, and every stratum (such
+    as a country) is sampled at the same rate.
     """
-    identity = identity or rows.columns
-    draw = F.pmod(F.xxhash64(*[F.col(c) for c in identity], F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    return rows.where(draw < F.lit(fraction))
+    copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    each = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    draw = F.pmod(F.xxhash64(*rows.columns, "_copy", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
+    return each.where(draw < F.lit(fraction)).select(*rows.columns)

@@ -11,12 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import SPAN_END, SPAN_START
 from ..operators import baskets, model, modelling, quality, rates, restatement, sales, sketches, staging
 from ..sources import landed
 from . import current_rates, landing, loads, reports
-from .intermediate import fresh_folder
+from .intermediate import fresh_folder, materialize
 from .star import build_star, load_star
 from .warehouse import Warehouse
 
@@ -380,7 +381,10 @@ def reload_days_after_late_rates(spark: SparkSession, root: str) -> DataFrame:
     replies = landed.fx_replies(spark, root)
     dim_rates = rates.dim_fx_rate(replies)
     rated = model.fx_rate_lookup(model.country_lookup(_typed(spark, root), countries), dim_rates)
-    return restatement.late_rate_changes(rated, replies)
+    changes = materialize(restatement.late_rate_changes(rated, replies), "late-rates")
+    warehouse = _fresh_warehouse(spark, "restatement")
+    loads.restate_after_late_rates(spark, warehouse, *_landed(spark, root), changes)
+    return changes
 
 
 def upsert_latest_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -404,10 +408,7 @@ def heavy_hitter_stock_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_line_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    lines = landed.invoice_lines_with_position(spark, root)
-    typed = staging.typed_invoice_lines(lines, keep_extra=True)
-    sample = sketches.stratified_line_sample(typed, fraction, seed, identity=["line_file", "line_row"])
-    return sample.select(*staging.TYPED_COLUMNS)
+    return sketches.stratified_line_sample(_typed(spark, root), fraction, seed)
 
 
 def frequent_item_pairs(spark: SparkSession, root: str, min_support: float = baskets.DEFAULT_MIN_SUPPORT) -> DataFrame:
@@ -423,4 +424,5 @@ def customer_segments_kmeans(spark: SparkSession, root: str, k: int = 4) -> Data
 
 
 def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return modelling.revenue_forecast(revenue_over_time(spark, root))
+    last_day = _typed(spark, root).agg(F.max(F.to_date("invoice_date"))).first()[0]
+    return modelling.revenue_forecast(revenue_over_time(spark, root), last_day)

@@ -23,14 +23,17 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import SPAN_END, SPAN_START
 from ..operators import model, quality, rates, staging
 from ..functions.parsing import text_day
 from ..sources import landed
+from .intermediate import materialize
 from .warehouse import Warehouse, remove_own_folder, stamp
 
 
@@ -68,6 +71,7 @@ def load_days(
 
     # 1. stage the days' raw lines once; every later step reads the staged copy.
     staging_path = f"{warehouse.root}/_staging/{first.isoformat()}_{last.isoformat()}_{uuid.uuid4().hex[:10]}"
+    lines = lines.where(landed.files_of_days(first, last))
     day_lines = landed.with_run_date(lines).where(selected).drop("run_date")
     staging.stage_invoice_lines(day_lines).write.mode("overwrite").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
@@ -88,17 +92,19 @@ def load_days(
         ),
         "run_date",
     )
-    warehouse.replace_days("quarantine", stamp(quarantined, loaded_at))
+    warehouse.replace_days("quarantine", stamp(quarantined, loaded_at), selected)
 
     # 3. countries: replaced when the list is present, kept otherwise.
     if countries is not None:
-        warehouse.replace("dim_country", stamp(model.dim_country(countries), loaded_at))
+        listed = model.dim_country(countries)
+        _renumber_countries(warehouse, listed, ~selected)
+        warehouse.replace("dim_country", stamp(listed, loaded_at))
     dim_country = warehouse.read("dim_country")
 
     # 4. the requested days' rates
     day_replies = replies.withColumn("run_date", text_day(F.col("requested_for"))).where(selected).drop("run_date")
     new_rates = rates.dim_fx_rate(day_replies).withColumn("run_date", F.to_date("file_date"))
-    warehouse.replace_days("dim_fx_rate", stamp(new_rates, loaded_at), ["exchange"])
+    warehouse.replace_days("dim_fx_rate", stamp(new_rates, loaded_at), selected, ["exchange"])
     dim_fx_rate = warehouse.read("dim_fx_rate")
 
     # 5. calendar rows: each second belongs to the earliest run day that carried it
@@ -107,15 +113,15 @@ def load_days(
     # 6. facts, with the rates now stored for every invoice day, and the invoice
     #    days each run day covers (lets reports prune run-day partitions)
     facts = model.fact_transaction(typed, dim_country, dim_fx_rate, buckets)
-    warehouse.replace_days("fact_transaction", stamp(facts, loaded_at), ["id"])
+    warehouse.replace_days("fact_transaction", stamp(facts, loaded_at), selected, ["id"])
     coverage = typed.groupBy("run_date", F.to_date("invoice_date").alias("invoice_day")).agg(
         F.count(F.lit(1)).alias("n_lines")
     )
-    warehouse.replace_days("run_day_coverage", stamp(coverage, loaded_at), ["invoice_day"])
+    warehouse.replace_days("run_day_coverage", stamp(coverage, loaded_at), selected, ["invoice_day"])
 
     # 7. checks (stored with the load), then clean up the staging data
     checks = day_checks(warehouse, lines, replies, staged, first, last, selected)
-    warehouse.replace_days("load_checks", stamp(checks, loaded_at), ["table_name"])
+    warehouse.replace_days("load_checks", stamp(checks, loaded_at), selected, ["table_name"])
     stored = warehouse.read("load_checks").where(selected)
     if check:
         quality.raise_on_failure(stored, f"load of {first}..{last}")
@@ -123,6 +129,30 @@ def load_days(
     return stored.select("table_name", "run_date", "source_present", "n_rows", "status")
 
 
+def _renumber_countries(warehouse: Warehouse, listed: DataFrame, kept_days: Column) -> None:
+    """Point the facts of other run days at the new ids of their countries.
+
+    Countries are numbered in sorted order, so an added or removed one moves
+    those after it. Facts of a country no longer listed lose their country.
+    """
+    entry = [c for c in listed.columns if c != "id"]
+    copy = F.row_number().over(Window.partitionBy(*entry).orderBy("id")).alias("copy")
+    old = warehouse.read("dim_country").select("id", *entry, copy).alias("old")
+    new = listed.select("id", *entry, copy).alias("new")
+    same = reduce(and_, (F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in [*entry, "copy"]))
+    pairs = old.join(new, same, "left").select(F.col("old.id").alias("old_id"), F.col("new.id").alias("new_id"))
+    moved = materialize(pairs.where(~F.col("old_id").eqNullSafe(F.col("new_id"))), "moved-countries")
+    if moved.isEmpty():
+        return
+    facts = warehouse.read("fact_transaction").where(kept_days)
+    affected = facts.join(moved, F.col("country_id") == F.col("old_id"), "left_semi").select("run_date").distinct()
+    days = F.col("run_date").isin([r[0] for r in affected.collect()])
+    current = F.when(F.col("old_id").isNull(), F.col("country_id")).otherwise(F.col("new_id"))
+    renumbered = facts.where(days).join(moved, F.col("country_id") == F.col("old_id"), "left")
+    rows = materialize(renumbered.withColumn("country_id", current).drop("old_id", "new_id"), "renumbered-facts")
+    warehouse.replace_days("fact_transaction", rows, days, ["id"])
+
+
 def _load_dates(spark: SparkSession, warehouse: Warehouse, typed: DataFrame, selected, staging_path: str, loaded_at) -> None:
     """Replace the loaded days' dim_date partitions.
 
@@ -135,15 +165,16 @@ def _load_dates(spark: SparkSession, warehouse: Warehouse, typed: DataFrame, sel
     others = warehouse.read("dim_date").where(~selected).select("id", F.col("run_date").alias("_other"))
     with_other = stamps.join(others, "id", "left")
     owned = with_other.where(F.col("_other").isNull() | (F.col("_other") > F.col("run_date"))).drop("_other")
-    warehouse.replace_days("dim_date", stamp(owned, loaded_at), ["id"])
+    warehouse.replace_days("dim_date", stamp(owned, loaded_at), selected, ["id"])
     released = with_other.where(F.col("_other") > F.col("run_date")).select("id", F.col("_other").alias("run_date"))
     if released.isEmpty():
         return
-    later = warehouse.read("dim_date").join(released.select("run_date").distinct(), "run_date", "left_semi")
+    days = F.col("run_date").isin([r[0] for r in released.select("run_date").distinct().collect()])
+    later = warehouse.read("dim_date").where(days)
     kept = later.join(released.select("id"), "id", "left_anti")
     fixed_path = f"{staging_path}/dim_date_released"
     kept.write.mode("overwrite").parquet(fixed_path)
-    warehouse.replace_days("dim_date", spark.read.schema(kept.schema).parquet(fixed_path), ["id"])
+    warehouse.replace_days("dim_date", spark.read.schema(kept.schema).parquet(fixed_path), days, ["id"])
 
 
 def day_checks(warehouse: Warehouse, lines, replies, staged, first, last, selected) -> DataFrame:
@@ -193,12 +224,15 @@ def load_rates(warehouse: Warehouse, replies: DataFrame, first_day=None, last_da
     """Replace the dim_fx_rate partitions of the requested days [first_day, last_day], or of ``days``."""
     warehouse.ensure_all()
     requested = text_day(F.col("requested_for"))
-    if days is not None:
-        chosen = replies.where(requested.isin([F.lit(_day(d)) for d in days]))
-    else:
-        chosen = replies.where(requested.between(F.lit(_day(first_day)), F.lit(_day(last_day))))
-    new_rates = rates.dim_fx_rate(chosen).withColumn("run_date", F.to_date("file_date"))
-    warehouse.replace_days("dim_fx_rate", stamp(new_rates, loaded_at or _now()), ["exchange"])
+
+    def selected(day: Column) -> Column:
+        if days is not None:
+            return day.isin([F.lit(_day(d)) for d in days])
+        return day.between(F.lit(_day(first_day)), F.lit(_day(last_day)))
+
+    new_rates = rates.dim_fx_rate(replies.where(selected(requested))).withColumn("run_date", F.to_date("file_date"))
+    stamped = stamp(new_rates, loaded_at or _now())
+    warehouse.replace_days("dim_fx_rate", stamped, selected(F.col("run_date")), ["exchange"])
 
 
 def earliest_invoice_day(lines: DataFrame, run_day) -> dt.date | None:

@@ -9,7 +9,7 @@ load. Every written row carries ``extracted_at``, one load time per run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -159,8 +159,15 @@ class Warehouse:
         columns = [f.name for f in SCHEMAS[name].fields]
         rows.select(*columns).coalesce(1).write.mode("overwrite").parquet(self.path(name))
 
-    def replace_days(self, name: str, rows: DataFrame, sort_cols: list[str] | None = None) -> None:
-        """Replace the run-day partitions present in ``rows``; other partitions stay.
+    def _day_files(self, name: str, days: Column) -> dict:
+        """One stored file of each of these run days; files are never written twice under one name."""
+        stored = self.read(name).where(days).groupBy(PARTITION).agg(F.min("_metadata.file_path"))
+        return dict(stored.collect())
+
+    def replace_days(self, name: str, rows: DataFrame, days: Column, sort_cols: list[str] | None = None) -> None:
+        """Replace the partitions of the run days that ``days`` selects; other partitions stay.
+
+        ``rows`` holds rows of those days alone. A day without rows is emptied.
 
         Rows are rebalanced by run day before the write: each day goes to one
         task, so it lands in one file, while adaptive execution splits a day
@@ -168,6 +175,7 @@ class Warehouse:
         rows are sorted by (run_date, sort columns) for tight Parquet statistics.
         """
         columns = [f.name for f in SCHEMAS[name].fields]
+        before = self._day_files(name, days)
         laid_out = rows.select(*columns).hint("rebalance", PARTITION)
         laid_out = laid_out.sortWithinPartitions(PARTITION, *(sort_cols or []))
         (
@@ -176,6 +184,10 @@ class Warehouse:
             .partitionBy(PARTITION)
             .parquet(self.path(name))
         )
+        untouched = before.items() & self._day_files(name, days).items()
+        nothing = self.spark.createDataFrame([], SCHEMAS[name]).drop(PARTITION)
+        for day, _ in untouched:
+            nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{PARTITION}={day}")
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert rows into the named columns of a table (kept for caller-supplied loads)."""

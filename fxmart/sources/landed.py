@@ -52,27 +52,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Rewrite a scan with fewer input splits than cores into one file per core.
-
-    Parsing landed text is CPU-bound and filters on parsed values are pushed
-    into the scan, so a small file stored as one row group would be parsed
-    by one task. Such an input is written once, spread over all cores, to the
-    shared folder and read from there. Large inputs already have many more
-    splits than cores and are returned as they are (the check is made at
-    planning time and costs no job).
-    """
-    from ..plans.intermediate import materialize
-
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return materialize(df.repartition(cores), "spread-input")
-    return df
-
-
 def invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     """Landed invoice lines, one row per line of a landed transaction file."""
-    return spread(read_table(spark, root, "invoice_lines").select(*INVOICE_COLUMNS))
+    return read_table(spark, root, "invoice_lines").select(*INVOICE_COLUMNS)
 
 
 def country_currency(spark: SparkSession, root: str) -> DataFrame:
@@ -96,22 +78,29 @@ def with_run_date(lines: DataFrame) -> DataFrame:
     return lines.withColumn("run_date", file_run_date(F.col("file_name")))
 
 
-def file_run_date_column() -> Column:
-    """``run_date`` of a landed line, from its file name."""
-    return file_run_date(F.col("file_name")).alias("run_date")
-
-
 def run_day_filter(first_day, last_day) -> Column:
     """Predicate on run_date for an inclusive range of run days."""
     return F.col("run_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
 
 
+def files_of_days(first_day, last_day) -> Column:
+    """Whether a file name lies in the range of names that these run days' files can have.
+
+    Names sort by date, so a plain comparison reaches the Parquet reader, which
+    then skips the row groups of all other days.
+    """
+    first, last = str(first_day)[:10], str(last_day)[:10]
+    name = F.col("file_name")
+    return (name >= f"transactions/{first[:4]}/{first}") & (name <= f"transactions/{last[:4]}/{last}~")
+
+
 def scan_daily_files(lines: DataFrame, first_day, last_day) -> DataFrame:
     """Raw lines whose file-name day lies in [first_day, last_day], all shards, repeats kept.
 
     The invoice_date text plays no part: a late line belongs to its file's day.
     """
-    return with_run_date(lines).where(run_day_filter(first_day, last_day))
+    selected = lines.where(files_of_days(first_day, last_day))
+    return with_run_date(selected).where(run_day_filter(first_day, last_day))
 
 
 def replies_for_days(replies: DataFrame, days: Iterable | None = None, first_day=None, last_day=None) -> DataFrame:
@@ -124,18 +113,3 @@ def replies_for_days(replies: DataFrame, days: Iterable | None = None, first_day
     if last_day is not None:
         replies = replies.where(day <= F.lit(last_day).cast("date"))
     return replies
-
-
-def invoice_lines_with_position(spark: SparkSession, root: str) -> DataFrame:
-    """Landed lines plus ``line_file`` and ``line_row``, the physical position of each row.
-
-    The position tells repeated rows apart without any shuffle, and does not
-    depend on how the scan is split into tasks.
-    """
-    return spread(
-        read_table(spark, root, "invoice_lines").select(
-            *INVOICE_COLUMNS,
-            F.col("_metadata.file_path").alias("line_file"),
-            F.col("_metadata.row_index").alias("line_row"),
-        )
-    )

@@ -60,7 +60,7 @@ def test_checks_skip_days_without_files(spark, sf001, scratch):
     assert len(checks) == 4 * 7
     statuses = {r.status for r in checks}
     assert statuses <= {"passed", "skipped"}
-    present = {r.run_date for r in lines.select(landed.file_run_date_column()).distinct().collect()}
+    present = {r.run_date for r in landed.with_run_date(lines).select("run_date").distinct().collect()}
     for r in checks:
         if r.table_name == "fact_transaction":
             assert (r.status == "skipped") == (r.run_date not in present)
@@ -130,3 +130,39 @@ def test_stored_report_prunes_run_days_and_matches(spark, sf001, scratch):
     assert "dynamicpruning" in plan.lower() or "PartitionFilters: [isnotnull(run_date" in plan
     expected = jobs.multi_currency_report(spark, sf001, "2010-01-01", "2010-02-01")
     assert normalise(tuple(r) for r in stored.collect()) == normalise(tuple(r) for r in expected.collect())
+
+
+def _named_facts(warehouse, days):
+    """Stored facts with the names that their ids stand for."""
+    facts = warehouse.read("fact_transaction").where(days).alias("f")
+    countries = warehouse.read("dim_country").select(F.col("id").alias("country_id"), "entity", "alpha_code")
+    rates = warehouse.read("dim_fx_rate").select(F.col("id").alias("fx_rate_id"), "exchange", "rates")
+    named = facts.join(countries, "country_id", "left").join(rates, "fx_rate_id", "left")
+    return normalise(tuple(r) for r in named.select("run_date", "invoice_id", "stock_code", "entity", "alpha_code", "exchange", "rates").collect())
+
+
+def test_stored_facts_keep_their_countries_and_rates_after_a_reload(spark, sf001, scratch):
+    """A made-up entity and currency, both first in their order, arrive between two loads."""
+    lines, countries, replies = _inputs(spark, sf001)
+    warehouse = Warehouse(spark, f"{scratch}/reload")
+    loads.load_days(spark, warehouse, lines, countries, replies, FIRST, LAST)
+    others = F.col("run_date") != F.lit(LAST)
+    before = _named_facts(warehouse, others)
+    added = countries.union(spark.createDataFrame([("AAA LAND", "Aaa", "AAA", "1", "2")], countries.schema))
+    late = replies.withColumn("body", F.regexp_replace("body", r'"rates":\s*\{', '"rates":{"AAA":1.5,'))
+    loads.load_rates(warehouse, late, FIRST, LAST)
+    loads.load_days(spark, warehouse, lines, added, late, LAST, LAST)
+    assert warehouse.read("dim_fx_rate").where("exchange = 'AAA'").count() > 0
+    assert _named_facts(warehouse, others) == before
+
+
+def test_a_day_that_becomes_empty_is_emptied(spark, sf001, scratch):
+    lines, countries, replies = _inputs(spark, sf001)
+    warehouse = Warehouse(spark, f"{scratch}/emptied")
+    loads.load_days(spark, warehouse, lines, countries, replies, FIRST, LAST)
+    first = warehouse.read("fact_transaction").agg(F.min("run_date")).first()[0]
+    day = F.col("run_date") == F.lit(first)
+    n_other = warehouse.read("fact_transaction").where(~day).count()
+    loads.load_days(spark, warehouse, lines.where("false"), countries, replies, first, first, check=False)
+    assert warehouse.read("fact_transaction").where(day).count() == warehouse.read("quarantine").where(day).count() == 0
+    assert warehouse.read("fact_transaction").where(~day).count() == n_other

@@ -73,9 +73,9 @@ def test_sample_is_repeatable_and_stratified(spark, sf001):
 
 
 def test_sample_keeps_repeated_rows_independently(spark):
-    # Made-up rows: one line repeated many times at distinct physical positions.
-    rows = spark.range(4000).select(F.lit("same").alias("text"), F.col("id").alias("line_row"))
-    kept = sketches.stratified_line_sample(rows, 0.5, 3, identity=["text", "line_row"]).count()
+    # Made-up rows: one line repeated many times.
+    rows = spark.range(4000).select(F.lit("same").alias("text"))
+    kept = sketches.stratified_line_sample(rows, 0.5, 3).count()
     assert 1700 < kept < 2300
 
 
