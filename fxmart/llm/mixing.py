@@ -216,7 +216,8 @@ def mix_sources(
     """
     streams = word_streams(docs)
     plan = source_plan(streams, weights, share, most, block_words)
-    slots = draw_slots(streams, plan, block_words, seed)
+    # Written first, so that the join below knows how many there are and doesn't broadcast them.
+    slots = materialize(draw_slots(streams, plan, block_words, seed), "slots")
     config = streams.sparkSession.createDataFrame(
         [(r.number, r.source, int(r.source_size), float(r.target)) for r in plan.itertuples()],
         "number int, of_source string, source_size long, target double",
