@@ -18,6 +18,7 @@ NUMBERS = re.compile(r"[0-9][0-9 ().-]*")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 LONG_NUMBER = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){8,}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+NAMES = re.compile(r"(?<![\w@.])[A-Za-z0-9_][A-Za-z0-9._%+-]*")
 OTHER = len(KINDS)
 ROUNDS = 8
 AGREEMENT = 6.0
@@ -52,7 +53,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
         if len(number) < 7:
             continue
         for m in IP.finditer(number):
-            if all(int(part) <= 255 for part in m.group().split(".")):
+            # Only the first four digits are read: a text can hold numbers of any length.
+            if all(int(part.lstrip("0")[:4] or 0) <= 255 for part in m.group().split(".")):
                 found.append((at + m.start(), 1, at + m.end()))
         for m in CARD.finditer(number):
             digits = m.group().replace(" ", "").replace("-", "")
@@ -92,8 +94,11 @@ def tokens_of(text: str) -> list[Token]:
             others.append((zone.start() + m.start(), zone.start() + m.end()))
     names = {t.key for t in tokens if t.kind == 0 and len(t.key) >= 5}
     if names:
-        spelled = "|".join(map(re.escape, sorted(names, key=len, reverse=True)))
-        others += [m.span() for m in re.finditer(rf"(?<![\w@.])(?:{spelled})(?![\w@])", text, re.IGNORECASE)]
+        for m in NAMES.finditer(text):
+            name = m.group().rstrip(".")
+            after = text[m.end() : m.end() + 1]
+            if name.lower() in names and after != "@" and not after.isalnum():
+                others.append((m.start(), m.start() + len(name)))
     for first, last in sorted(others):
         while end <= first:
             start, _, end = next(taken)

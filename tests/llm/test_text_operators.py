@@ -169,6 +169,14 @@ def test_many_near_copies_of_one_text(spark):
 
 # --- personal data and secrets (all made up for these tests) ----------------------
 
+def test_numbers_of_any_length_and_many_addresses():
+    assert personal_data.pattern_spans("9" * 6000 + ".1.2.3") == []
+    assert personal_data.pattern_spans("0" * 6000 + "7.1.2.3") == [(0, 1, 6007)]
+    text = " ".join(f"person{i}@mail.example person{i}." for i in range(20_000))
+    found = personal_data.tokens_of(text)
+    assert [text[t.start : t.end] for t in found[:2]] == ["person0@mail.example", "person0"]
+    assert len(found) == 40_000
+
 
 def test_a_repeated_number_gets_the_label_of_the_first(spark):
     text = "Call +1 (162) 555-6820 or write to jo.smith7@example.com. Later: 162-555-6820, jo.smith7. Room 12."
