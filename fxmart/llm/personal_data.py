@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .batches import keep_text_batches_small
+
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -185,6 +187,7 @@ def learn(docs: DataFrame) -> EntityField:
                 shapes.clear()
         yield pd.DataFrame([(*k, n) for k, n in shapes.items()], columns=["shape", "kind", "n"])
 
+    keep_text_batches_small(docs.sparkSession)
     counts = docs.select("text").mapInPandas(count, "shape string, kind int, n long").groupBy("shape", "kind")
     common = counts.agg(F.sum("n").alias("n")).orderBy(F.col("shape").isNotNull(), F.desc("n"), "shape", "kind")
     shapes: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(KINDS) + 1))
@@ -205,6 +208,7 @@ def find_personal_data(docs: DataFrame, field: EntityField) -> DataFrame:
     repeat or resemble it elsewhere in the document. Null and empty texts have
     no spans. All rows and columns are kept, but for a column personal_data.
     """
+    keep_text_batches_small(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(field)
     kind = "array<struct<start:int,end:int,kind:string,by_pattern:boolean>>"
     find = F.pandas_udf(lambda texts: pd.Series([shared.value.spans(t or "") for t in texts], dtype=object), kind)
@@ -223,6 +227,7 @@ def mask(text: str, spans: list) -> str:
 
 def mask_personal_data(docs: DataFrame, field: EntityField) -> DataFrame:
     """The documents with the personal data in ``text`` replaced by its kind; null texts stay null."""
+    keep_text_batches_small(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(field)
     hide = F.pandas_udf(
         lambda texts: texts.map(lambda t: mask(t, shared.value.spans(t)), na_action="ignore"), "string"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.intermediate import materialize
+from .batches import keep_text_batches_small
 from .components import connected_components
 from .words import scramble, word_hashes
 
@@ -74,6 +75,7 @@ def sketched(docs: DataFrame) -> DataFrame:
                     rows.append((key, digest, len(words), found, words.astype(np.uint16).tobytes()))
                 yield pd.DataFrame(rows, columns=["doc_id", "digest", "n_words", "sketches", "words"])
 
+    keep_text_batches_small(docs.sparkSession)
     return docs.select("doc_id", "text").mapInPandas(
         sketch, "doc_id long, digest string, n_words int, sketches array<long>, words binary"
     )

@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .batches import keep_text_batches_small
+
 # The pieces of lower-cased Latin-1 text that a word-end BPE encodes one by one:
 # runs of letters, English contractions, single digits, runs of other signs.
 PIECES = re.compile(
@@ -103,6 +105,7 @@ def token_pieces(
                 yield pd.DataFrame(rows, columns=["key", "piece", "start", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
+    keep_text_batches_small(docs.sparkSession)
     pieces = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).mapInPandas(
         encode, f"key {kind}, piece int, start long, ids binary"
     )

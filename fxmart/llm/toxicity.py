@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.intermediate import materialize
+from .batches import keep_text_batches_small
 
 WORD = re.compile(r"\w+")
 STEMS = (8, 7, 6, 5, 4)
@@ -23,6 +24,8 @@ DRIFT = 0.3
 SAMPLE_DOCS = 20_000
 MOST_EVIDENCE = 30.0
 MOST_TERMS = 200_000
+REMEMBERED_WORDS = 100_000
+TERMS_AT_ONCE = 200_000
 
 
 class ToxicityModel:
@@ -46,7 +49,7 @@ class ToxicityModel:
                 break
             score = self.terms.get(word[:n] + "*") if len(word) >= n else None
         score = -DRIFT if score is None else score
-        if len(self._known) < 1_000_000:
+        if len(self._known) < REMEMBERED_WORDS:
             self._known[word] = score
         return score
 
@@ -140,15 +143,21 @@ def terms_of(text: str) -> set[str]:
 
 
 def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per batch and term: the numbers of toxic and clean texts that have it."""
+    """Per term: the numbers of toxic and clean texts that have it, in parts of about ``TERMS_AT_ONCE`` terms."""
+    counts: dict[bool, Counter] = {True: Counter(), False: Counter()}
+
+    def counted() -> pd.DataFrame:
+        terms = list(counts[True].keys() | counts[False].keys())
+        columns = {name: [counts[label][t] for t in terms] for name, label in (("toxic", True), ("clean", False))}
+        return pd.DataFrame({"term": terms} | columns)
+
     for batch in batches:
-        for start in range(0, len(batch), 1000):
-            counts: dict[bool, Counter] = {True: Counter(), False: Counter()}
-            for text, toxic in batch.iloc[start : start + 1000][["text", "toxic"]].itertuples(index=False):
-                counts[toxic].update(terms_of(text))
-            terms = list(counts[True].keys() | counts[False].keys())
-            columns = {name: [counts[label][t] for t in terms] for name, label in (("toxic", True), ("clean", False))}
-            yield pd.DataFrame({"term": terms} | columns)
+        for text, toxic in batch[["text", "toxic"]].itertuples(index=False):
+            counts[toxic].update(terms_of(text))
+            if len(counts[True]) + len(counts[False]) > TERMS_AT_ONCE:
+                yield counted()
+                counts = {True: Counter(), False: Counter()}
+    yield counted()
 
 
 def train(
@@ -161,6 +170,7 @@ def train(
     rest the calibration. Documents without a text or label are left out.
     Without labels of both kinds, every text gets the same probability.
     """
+    keep_text_batches_small(docs.sparkSession)
     labels = labels.where("toxic is not null").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
     share = min(1.0, sample_docs / max(labels.count(), 1))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000))
@@ -193,6 +203,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     none and get the probability of a text without evidence. All rows and
     columns are kept; columns toxicity and passages of the input are replaced.
     """
+    keep_text_batches_small(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("struct<toxicity:double,passages:array<struct<first:int,end:int,score:double>>>")
