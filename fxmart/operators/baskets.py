@@ -41,9 +41,11 @@ def frequent_itemsets(typed: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT
     )
 
 
-def frequent_item_pairs(typed: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
-    """Pairs of codes bought together in at least ``min_support`` of baskets, with confidence and lift."""
-    sets = frequent_itemsets(typed, min_support)
+def frequent_item_pairs(sets: DataFrame) -> DataFrame:
+    """The pairs among frequent item sets, with confidence and lift.
+
+    ``sets`` is read three times, so store it first.
+    """
     singles = sets.where(F.col("size") == 1).select(F.col("items")[0].alias("code"), "n_invoices", "support")
     pairs = sets.where(F.col("size") == 2).select(
         F.col("items")[0].alias("item_a"),
@@ -53,7 +55,7 @@ def frequent_item_pairs(typed: DataFrame, min_support: float = DEFAULT_MIN_SUPPO
     )
     a = singles.select(F.col("code").alias("item_a"), F.col("n_invoices").alias("_na"), F.col("support").alias("_sa"))
     b = singles.select(F.col("code").alias("item_b"), F.col("n_invoices").alias("_nb"), F.col("support").alias("_sb"))
-    joined = pairs.join(F.broadcast(a), "item_a").join(F.broadcast(b), "item_b")
+    joined = pairs.join(a, "item_a").join(b, "item_b")
     return joined.select(
         "item_a",
         "item_b",

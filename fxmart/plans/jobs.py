@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .. import SPAN_END, SPAN_START
 from ..operators import baskets, model, modelling, quality, rates, restatement, sales, sketches, staging
 from ..sources import landed
-from . import current_rates, landing, loads, reports
+from . import closing, current_rates, landing, loads, reports
 from .intermediate import fresh_folder, materialize
 from .star import build_star, load_star
 from .warehouse import Warehouse
@@ -220,11 +220,26 @@ def revenue_by_country_month(spark: SparkSession, root: str) -> DataFrame:
     return reports.revenue_by_country_month(star.fact_rows, star.dim_country, star.dim_fx_rate)
 
 
-def flagship(spark: SparkSession, root: str) -> DataFrame:
-    """The multi-currency report for January 2010."""
-    return multi_currency_report(spark, root)
+def _dimensions(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return dim_country(spark, root), dim_fx_rate(spark, root)
 
 
+def fx_rate_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return closing.fx_rate_coverage(landed.fx_replies(spark, root), *_dimensions(spark, root))
+
+
+def month_close_restatements(spark: SparkSession, root: str, close_day: int = closing.CLOSE_DAY) -> DataFrame:
+    countries, replies = dim_country(spark, root), landed.fx_replies(spark, root)
+    return closing.month_close_restatements(_typed(spark, root), countries, replies, close_day)
+
+
+def reconcile_files_with_report(spark: SparkSession, root: str) -> DataFrame:
+    return closing.reconcile_files_with_report(landed.invoice_lines(spark, root), *_dimensions(spark, root))
+
+
+def refund_currency_effects(spark: SparkSession, root: str) -> DataFrame:
+    return closing.refund_currency_effects(_typed(spark, root), *_dimensions(spark, root))
+
 
 # --- sales analytics -------------------------------------------------------------
 
@@ -358,6 +373,13 @@ def backfill(spark: SparkSession, root: str, first_day=SPAN_START, last_day=SPAN
     return loads.backfill(spark, warehouse, lines, countries, replies, first_day, last_day)
 
 
+def warehouse_multi_currency_report(spark: SparkSession, root: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Store the star schema of the whole span, then serve the report from the stored tables alone."""
+    warehouse = _fresh_warehouse(spark, "stored-report")
+    loads.backfill(spark, warehouse, *_landed(spark, root))
+    return reports.stored_report(warehouse, start, end)
+
+
 def restage_countries(spark: SparkSession, root: str) -> DataFrame:
     warehouse = _fresh_warehouse(spark, "restage")
     return loads.restage_countries(warehouse, landed.country_currency(spark, root))
@@ -412,7 +434,8 @@ def stratified_line_sample(spark: SparkSession, root: str, fraction: float = 0.0
 
 
 def frequent_item_pairs(spark: SparkSession, root: str, min_support: float = baskets.DEFAULT_MIN_SUPPORT) -> DataFrame:
-    return baskets.frequent_item_pairs(_typed(spark, root), min_support)
+    sets = materialize(baskets.frequent_itemsets(_typed(spark, root), min_support), "item-sets")
+    return baskets.frequent_item_pairs(sets)
 
 
 def frequent_itemsets(spark: SparkSession, root: str, min_support: float = baskets.DEFAULT_MIN_SUPPORT) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fxmart.operators import baskets, model, quality, rates, restatement, sales, staging
-from fxmart.plans import jobs, loads, reports
+from fxmart.plans import closing, jobs, loads, reports
 
 from .oracle import assert_matches, duck
 
@@ -70,6 +70,11 @@ CASES = {
     "load_from_sql": (jobs.load_from_sql, loads.FILE_TOTALS_SQL),
     "reload_days_after_late_rates": (jobs.reload_days_after_late_rates, restatement.LATE_RATE_CHANGES_SQL),
     "frequent_item_pairs": (jobs.frequent_item_pairs, baskets.FREQUENT_ITEM_PAIRS_SQL),
+    "fx_rate_coverage": (jobs.fx_rate_coverage, closing.FX_RATE_COVERAGE_SQL),
+    "month_close_restatements": (jobs.month_close_restatements, closing.MONTH_CLOSE_RESTATEMENTS_SQL),
+    "reconcile_files_with_report": (jobs.reconcile_files_with_report, closing.RECONCILE_FILES_WITH_REPORT_SQL),
+    "refund_currency_effects": (jobs.refund_currency_effects, closing.REFUND_CURRENCY_EFFECTS_SQL),
+    "warehouse_multi_currency_report": (jobs.warehouse_multi_currency_report, reports.MULTI_CURRENCY_REPORT_SQL),
 }
 
 
