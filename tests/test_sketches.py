@@ -102,7 +102,7 @@ def test_itemsets_match_brute_force(spark):
             if n >= 0.5 * len(sales):
                 want[combo] = n
     assert got == want
-    pairs = {(r.item_a, r.item_b): r for r in baskets.frequent_item_pairs(typed, 0.5).collect()}
+    pairs = {(r.item_a, r.item_b): r for r in baskets.frequent_item_pairs(baskets.frequent_itemsets(typed, 0.5)).collect()}
     assert set(pairs) == {k for k in want if len(k) == 2}
     p = pairs[("10", "20")]
     assert math.isclose(p.confidence_ab, 4 / 5) and math.isclose(p.lift, (4 / 6) / ((5 / 6) * (5 / 6)))
