@@ -18,6 +18,8 @@ SHINGLE = 5
 SKETCHES = 20
 SIMILARITY = 0.8
 PAIRS_AT_ONCE = 64
+TILE_TEXTS = 1_000
+WORD_BINS = 256
 
 
 def shingles(words: np.ndarray, k: int = SHINGLE) -> np.ndarray:
@@ -166,15 +168,86 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     return both.select("a", "b", "words_a", "words_b").mapInPandas(align, "a long, b long")
 
 
-def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def joining_links(
+    words: list[np.ndarray], sketches: np.ndarray, root: np.ndarray, left: np.ndarray, right: np.ndarray, at: int, similarity: float
+) -> list[tuple[int, int]]:
+    """Links that join the classes ``root`` of texts: each pair of ``left`` and ``right`` is aligned or already in one class.
+
+    Pairs that share a sketch before number ``at`` are left to that sketch's
+    group. Pairs whose words, counted in bins, differ by more than the edits
+    allowed can't link and aren't aligned.
+    """
+    root = root.copy()
+    length = np.array([len(x) for x in words])
+    counts = np.stack([np.bincount(x % WORD_BINS, minlength=WORD_BINS) for x in words]).astype(np.int32)
+    links = []
+    for i in left:
+        others = right[root[right] != root[i]]
+        others = others[~(sketches[others, :at] == sketches[i, :at]).any(axis=1)]
+        most = np.floor((1 - similarity) * np.maximum(length[i], length[others]) + 1e-9)
+        able = np.maximum(length[i], length[others]) - np.minimum(counts[i], counts[others]).sum(axis=1) <= most
+        others, most = others[able], most[able]
+        while len(others):
+            part, limit = others[:PAIRS_AT_ONCE], most[:PAIRS_AT_ONCE]
+            near = edit_distances([words[i]] * len(part), [words[j] for j in part], limit) <= limit
+            for j in part[near]:
+                if root[j] != root[i]:
+                    links.append((i, j))
+                    root[root == root[j]] = root[i]
+            apart = root[others] != root[i]
+            apart[:PAIRS_AT_ONCE] = False
+            others, most = others[apart], most[apart]
+        right = right[right != i]
+    return links
+
+
+def _links_inside(members: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float, tile_texts: int) -> DataFrame:
+    """Links (a, b) between texts of one sketch group that are in different classes so far.
+
+    ``members`` (doc_id, sketch) haven't been aligned with each other. Large
+    groups are cut into blocks, and each pair of blocks is compared on its own.
+    """
+    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "sketch", F.coalesce("component", "doc_id").alias("component")
+    )
+    split = placed.groupBy("sketch").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.ceil(F.count("*") / tile_texts).cast("int").alias("blocks")
+    )
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    dealt = placed.join(split.where("least < most").select("sketch", "blocks"), "sketch").select(
+        "doc_id", "sketch", "component", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with")
+    )
+    tiles = dealt.select(
+        "doc_id", "sketch", "component", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high")
+    )
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, block = rows["doc_id"].to_numpy(), rows["block"].to_numpy()
+        left, right = (np.flatnonzero(block == rows[side].iloc[0]) for side in ("low", "high"))
+        words = [np.frombuffer(w, np.uint16) for w in rows["words"]]
+        sketches = np.stack(rows["sketches"].to_list())
+        at = int((sketches[0] == rows["sketch"].iloc[0]).argmax())
+        links = joining_links(words, sketches, rows["component"].to_numpy(), left, right, at, similarity)
+        return pd.DataFrame([(ids[i], ids[j]) for i, j in links], columns=["a", "b"], dtype="int64")
+
+    return (
+        tiles.join(texts.select("doc_id", "words", "sketches"), "doc_id")
+        .groupBy("sketch", "low", "high")
+        .applyInPandas(compare, "a long, b long")
+    )
+
+
+def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, tile_texts: int = TILE_TEXTS) -> DataFrame:
     """One row per document (doc_id, text): its class_id, the least doc_id of its near-copies, and whether it is ``kept``.
 
     Texts are compared by their words in lower case. Documents with the same
     words are one text. Texts that share an order sketch, two of the least
     five-word shingles in the same order, are candidates, and link if an
     alignment edits at most a share of 1 - ``similarity`` of the longer one's
-    words. In each group of equal sketches every text is aligned with the
-    group's first and last one, so large groups need no all-pairs comparison.
+    words. In each group of equal sketches every text is first aligned with the
+    one that shares most sketches with others, often their original. Texts that
+    are still in different classes are then aligned with each other, in tiles of
+    ``tile_texts``, so every candidate pair is aligned or already joined.
     Classes are the connected groups. Texts without words, null ones included,
     are each a class of their own. doc_id must be unique.
     """
@@ -182,13 +255,19 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     same = materialize(texts.where("n_words > 0").groupBy("digest").agg(F.min("doc_id").alias("first")), "same-words")
     distinct = texts.join(same.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     entries = distinct.select("doc_id", F.explode("sketches").alias("sketch"))
-    ends = (
-        entries.groupBy("sketch").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    sizes = entries.groupBy("sketch").agg(F.count("*").alias("size")).where("size > 1")
+    shared = materialize(entries.join(sizes, "sketch"), "shared-sketches")
+    ranked = shared.join(shared.groupBy("doc_id").agg(F.sum("size").alias("met")), "doc_id")
+    centres = ranked.groupBy("sketch").agg(F.max_by("doc_id", F.struct("met", "doc_id")).alias("centre"))
+    near = materialize(
+        shared.join(centres, "sketch").select("doc_id", "sketch", "centre").where("doc_id <> centre"),
+        "sketch-groups",
     )
-    near = entries.join(ends, "sketch")
-    pairs = near.select("doc_id", F.explode(F.array("low", "high")).alias("end")).where("doc_id <> end")
-    candidates = pairs.select(F.least("doc_id", "end").alias("a"), F.greatest("doc_id", "end").alias("b")).distinct()
+    candidates = near.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
     groups = connected_components(verified(candidates, distinct, similarity))
+    more = materialize(_links_inside(near.select("doc_id", "sketch"), groups, distinct, similarity, tile_texts), "links-inside")
+    if not more.isEmpty():
+        groups = connected_components(groups.union(more))
     of_text = same.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "digest", F.coalesce("component", "first").alias("class_id")
     )

@@ -167,6 +167,24 @@ def test_many_near_copies_of_one_text(spark):
     assert set(rows["class_id"]) == {0}
 
 
+def test_copies_that_are_near_only_to_their_original(spark):
+    base = prose(11, 300).split()
+    copies = [" ".join([*base[: i * 2], prose(2000 + i, 60), *base[i * 2 :]]) for i in range(150)]
+    texts = [*copies[:75], " ".join(base), *copies[75:], prose(12, 300)]
+    rows = text_copies.near_copy_classes(table(spark, texts)).toPandas().set_index("doc_id")
+    assert rows["class_id"].to_dict() == {i: 0 if i < 151 else i for i in range(152)}
+
+
+def test_texts_of_one_sketch_are_all_compared():
+    """Texts 0 to 5 are unlike; 6 to 11 are near-copies of them, in either block."""
+    texts = [prose(i % 6, 60).split() + ["end"] * (i // 6) for i in range(12)]
+    hashed = [words.word_hashes(" ".join(t)).astype(np.uint16) for t in texts]
+    every, sketches = np.arange(12), np.arange(24).reshape(12, 2)
+    for left, right in ((every, every), (every[:6], every[6:]), (every[6:], every[:6])):
+        links = text_copies.joining_links(hashed, sketches, every, left, right, 1, 0.8)
+        assert {tuple(sorted(map(int, x))) for x in links} == {(i, i + 6) for i in range(6)}
+
+
 # --- personal data and secrets (all made up for these tests) ----------------------
 
 def test_numbers_of_any_length_and_many_addresses():
