@@ -175,6 +175,16 @@ def test_copies_that_are_near_only_to_their_original(spark):
     assert rows["class_id"].to_dict() == {i: 0 if i < 151 else i for i in range(152)}
 
 
+def test_sketches_meet_when_a_fifth_of_the_words_is_replaced():
+    draw, met = np.random.default_rng(6), 0
+    for _ in range(200):
+        text = draw.integers(1, 1 << 62, 300, dtype=np.uint64)
+        edited = text.copy()
+        edited[draw.choice(300, 60, replace=False)] = draw.integers(1, 1 << 62, 60, dtype=np.uint64)
+        met += (text_copies.order_sketches(text_copies.shingles(text)) == text_copies.order_sketches(text_copies.shingles(edited))).any()
+    assert met >= 180
+
+
 def test_texts_of_one_sketch_are_all_compared():
     """Texts 0 to 5 are unlike; 6 to 11 are near-copies of them, in either block."""
     texts = [prose(i % 6, 60).split() + ["end"] * (i // 6) for i in range(12)]
