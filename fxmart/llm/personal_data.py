@@ -105,16 +105,19 @@ def tokens_of(text: str) -> list[Token]:
         while end <= first:
             start, _, end = next(taken)
         if last <= start:
-            tokens.append(Token(text, first, last, OTHER))
+            token, word = Token(text, first, last, OTHER), text[first:last].lower()
+            token.key = word if word in names else token.key
+            tokens.append(token)
     return sorted(tokens, key=lambda t: (t.start, t.kind))
 
 
 class EntityField:
     """A skip-chain conditional random field over the tokens of a document.
 
-    Neighbouring tokens are linked in a chain, and so are tokens with the same
-    key, however far apart. What a pattern found is known; the labels of the
-    other tokens follow from their shape, their neighbours and their repeats.
+    Neighbouring tokens are linked in a chain. Each repeat is linked to a token
+    with the same key that a pattern found, however far apart, or else to the
+    repeat before it. What a pattern found is known; the labels of the other
+    tokens follow from their shape, their neighbours and their repeats.
     """
 
     def __init__(self, shapes: dict[str, np.ndarray], follows: np.ndarray):
@@ -131,16 +134,20 @@ class EntityField:
     def labels(self, tokens: list[Token]) -> np.ndarray:
         """The likeliest label of each token after ``ROUNDS`` of message passing along all links."""
         last: dict[str, int] = {}
+        known = {t.key: t.kind for t in tokens if t.kind != OTHER}
+        own = np.array([self._own(t) for t in tokens])
         links, tables = [], []
         for i, token in enumerate(tokens):
             if i:
                 links.append((i - 1, i))
                 tables.append(self.follows)
-            if token.key in last:
+            if token.kind == OTHER and token.key in known:
+                # The other end's label is certain, so this link is evidence of the repeat's own.
+                own[i] += self.agrees[known[token.key]]
+            elif token.kind == OTHER and token.key in last:
                 links.append((last[token.key], i))
                 tables.append(self.agrees)
             last[token.key] = i
-        own = np.array([self._own(t) for t in tokens])
         if not links:
             return own.argmax(axis=1)
         pairs = np.array(links)
@@ -181,7 +188,10 @@ def learn(docs: DataFrame) -> EntityField:
             for text in batch["text"]:
                 tokens = tokens_of(text or "")
                 shapes.update((t.shape, t.kind) for t in tokens)
-                shapes.update((None, a.kind * 8 + b.kind) for a, b in zip(tokens, tokens[1:], strict=False))
+                # A repeat follows its neighbours as what it repeats, else many repeats would count against each other.
+                known = {t.key: t.kind for t in tokens if t.kind != OTHER}
+                kinds = [known.get(t.key, OTHER) if t.kind == OTHER else t.kind for t in tokens]
+                shapes.update((None, a * 8 + b) for a, b in zip(kinds, kinds[1:], strict=False))
             if len(shapes) > 50_000:
                 yield pd.DataFrame([(*k, n) for k, n in shapes.items()], columns=["shape", "kind", "n"])
                 shapes.clear()

@@ -223,6 +223,21 @@ def test_a_repeated_number_gets_the_label_of_the_first(spark):
     assert hidden[1]["text"] is None
 
 
+@pytest.mark.parametrize("repeats", [1, 2, 3, 20])
+def test_every_repeat_is_found(repeats):
+    neutral = personal_data.EntityField({}, np.zeros((5, 5)))
+    for first, again, kind in (("jo.smith7@example.com", "jo.smith7", "email"), ("+1 (162) 555-6820", "162-555-6820", "phone")):
+        for text in (f"{first} is it. " + f"So {again} it is. " * repeats, f"So {again} it is. " * repeats + first):
+            assert [s[2] for s in neutral.spans(text)] == [kind] * (repeats + 1)
+
+
+def test_repeats_are_found_where_most_texts_repeat(spark):
+    texts = [f"person{i}@mail.example " + f"and person{i} " * 20 for i in range(50)]
+    docs = table(spark, texts)
+    hidden = personal_data.mask_personal_data(docs, personal_data.learn(docs)).toPandas()["text"]
+    assert set(hidden) == {"<email> " + "and <email> " * 20}
+
+
 def test_patterns_equal_plain_regular_expressions():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     phone = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
