@@ -43,9 +43,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of at most 4096 tokens; one row per piece, with its place."""
+    """Pack the documents into sequences of at most 4096 tokens; one row per piece, with its place and token ids.
+
+    ``packing.sequences`` joins the rows to the sequences themselves.
+    """
     pieces = tokens.token_pieces(docs, word_tokenizer())
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
