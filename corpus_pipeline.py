@@ -24,9 +24,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-copies."""
-    kept = text_copies.near_copy_classes(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """Keep one document of each group of near-copies, the one with the least doc_id; ids can be null or repeated."""
+    numbered = materialize(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+    classes = text_copies.near_copy_classes(numbered.select(F.col("row_id").alias("doc_id"), "text"))
+    of_row = numbered.select("row_id", "doc_id").join(classes.select(F.col("doc_id").alias("row_id"), "class_id"), "row_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
+    kept = of_row.groupBy("class_id").agg(F.min_by("row_id", order).alias("row_id"))
+    return numbered.join(kept, "row_id", "left_semi").select(*COLUMNS)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,14 @@ from fxmart.llm import packing, tokens
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
+def test_near_copies_with_null_and_repeated_ids(spark):
+    same, other = "one text that stands here twice", "quite another text without any id"
+    rows = [(7, same), (7, same), (None, other), (None, None), (3, "a third text that shares its id"), (3, "but not these words")]
+    docs = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in rows], SCHEMA)
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted(rows[1:], key=str)
+
+
 def test_packing_gives_the_sequences(spark):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR names no tokenizer files")
