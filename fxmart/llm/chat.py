@@ -62,9 +62,9 @@ def format_conversations(rows: DataFrame) -> DataFrame:
 
     Turns follow their number, those without one first; equal numbers are
     ordered by role and text, and repeated rows stay repeated. Null roles and
-    texts count as empty. Texts are first rendered as they are. Where parsing
-    the result doesn't give back the same turns, because a text holds control
-    strings, every text of that conversation is escaped, and the result is
+    texts count as empty. Texts are first rendered as they are. Where a text
+    holds a control string, or parsing the result doesn't give back the same
+    turns, every text of that conversation is escaped, and the result is
     parsed again; a conversation that still differs fails the job. ``turns``
     gives the length of each turn's opening mark-up and text in ``formatted``
     (a closing mark follows), so a loss mask is the texts of the assistant's
@@ -76,7 +76,8 @@ def format_conversations(rows: DataFrame) -> DataFrame:
     escaped = F.transform(
         "source", lambda t: F.struct(t["role"].alias("role"), escape(t["text"]).alias("text"))
     )
-    differs = said(parse(F.col("formatted"))) != said(F.col("source"))
+    controls = F.exists("source", lambda t: t["text"].contains(OPEN) | t["text"].contains(CLOSE))
+    differs = controls | (said(parse(F.col("formatted"))) != said(F.col("source")))
     second = first.withColumn("formatted", F.when(differs, render(escaped)).otherwise(F.col("formatted")))
     read = second.withColumn("turns", parse(F.col("formatted")))
     lost = F.raise_error(F.concat(F.lit("conversation isn't read back as it was: "), F.col("conv_id").cast("string")))
