@@ -36,7 +36,8 @@ def shingles(words: np.ndarray, k: int = SHINGLE) -> np.ndarray:
         at = np.arange(n)
         seen = np.empty(n, np.uint64)
         seen[order] = at - np.maximum.accumulate(np.where(first, at, 0))
-        hashes = scramble(hashes + seen * np.uint64(0x9E3779B97F4A7C15))
+        # First occurrences keep their hash, so that a text with a repeat still meets its copies without one.
+        hashes = np.where(seen > 0, scramble(hashes + seen * np.uint64(0x9E3779B97F4A7C15)), hashes)
     return hashes
 
 
