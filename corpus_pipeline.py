@@ -1,28 +1,56 @@
 """Turn raw documents into packed training sequences, stage by stage.
 
 Each stage is written as a table before the next one reads it, so a lost
-executor or a failed stage never repeats earlier ones.
+executor or a failed stage never repeats earlier ones. A stage's own
+intermediate tables are removed when the next one starts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmart.llm import mixing, packing, personal_data, text_copies, tokens, toxicity
 from fxmart.llm.queries import TOXIC, word_tokenizer
-from fxmart.plans.intermediate import materialize
+from fxmart.plans.intermediate import Intermediates, Stored, materialize
 from fxmart.sources.landed import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_made: list[Intermediates] = []
+
+
+def stage(function: Stage) -> Stage:
+    """Remove the earlier stages' intermediate tables before this one runs, unless its ``docs`` still read them.
+
+    A stage's result is lazy and reads its intermediate tables, so it has to be
+    written before the next stage is called.
+    """
+
+    @wraps(function)
+    def clean_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for tables in _made:
+            tables.remove(unless_read_by=docs)
+        _made[:] = [tables for tables in _made if tables.folders]
+        with Intermediates(spark, keep=True) as tables:
+            _made.append(tables)
+            return function(spark, docs, sf_dir)
+
+    return clean_stage
+
 
+@stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model trained on all labels doesn't call toxic."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
     return toxicity.score(docs, model).where(F.col("toxicity") < TOXIC).select(*COLUMNS)
 
 
+@stage
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-copies, the one with the least doc_id; ids can be null or repeated."""
     numbered = materialize(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
@@ -33,12 +61,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return numbered.join(kept, "row_id", "left_semi").select(*COLUMNS)
 
 
+@stage
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
     masked = personal_data.mask_personal_data(docs, personal_data.learn(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
+@stage
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take the sources' words in their target shares; documents can be repeated or taken in part."""
     numbered = materialize(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
@@ -46,6 +76,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
+@stage
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of at most 4096 tokens; one row per piece, with its place and token ids.
 
@@ -65,8 +96,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder of tables."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    """Apply all stages to the documents of a folder of tables; only the last result stays on disk."""
+    docs, before = read_table(spark, sf_dir, "documents"), None
+    for name, apply in STAGES:
+        with Intermediates(spark, keep=True) as tables:
+            result = apply(spark, docs, sf_dir)
+        stored = Stored(result, name.replace(" ", "-"))
+        tables.remove()
+        if before:
+            before.discard()
+        docs, before = stored.rows, stored
     return docs
