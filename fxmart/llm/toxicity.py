@@ -22,8 +22,6 @@ DOUBT = 2.0
 LEAST_TEXTS = 3
 DRIFT = 0.3
 SAMPLE_DOCS = 20_000
-MOST_EVIDENCE = 30.0
-MOST_TERMS = 200_000
 REMEMBERED_WORDS = 100_000
 TERMS_AT_ONCE = 200_000
 
@@ -90,29 +88,37 @@ class ToxicityModel:
         limit = math.log(self.scale * max(n_words, 1))
         return [(s, first, end, self.decay * s - limit) for s, first, end in runs if self.decay * s > limit]
 
+    def evidence(self, text: str) -> float:
+        return sum(e for *_, e in self.significant(text))
+
     def probability(self, evidence: float) -> float:
-        return 1 / (1 + math.exp(-min(50.0, max(-50.0, self.slope * min(evidence, MOST_EVIDENCE) + self.intercept))))
+        """Grows with the logarithm of the evidence, so that a text with more of it always scores higher."""
+        return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * math.log1p(evidence) + self.intercept))))
 
     def judge(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         """The probability that a text is toxic, and its significant passages."""
         found = self.significant(text)
         return self.probability(sum(e for *_, e in found)), [(first, end, s) for s, first, end, _ in found]
 
-    def calibrate(self, texts: list[str], toxic: list[int]) -> None:
-        """Fit the extreme-value law on clean texts, then the odds that a text with some evidence is toxic."""
-        best = [(max([s for s, _, _ in runs], default=0.0), n) for runs, n in map(self.passages, texts)]
-        clean = [(s, n) for (s, n), label in zip(best, toxic, strict=True) if not label and n]
-        if len(clean) > 1:
-            scores, lengths = np.array(clean).T
-            spread = max(float(np.std(scores)), 0.25)
+    def best(self, text: str) -> tuple[float, int]:
+        """The score of the best passage, and the number of words."""
+        runs, n_words = self.passages(text)
+        return max([s for s, _, _ in runs], default=0.0), n_words
+
+    def fit_chance(self, best: np.ndarray, n_words: np.ndarray) -> None:
+        """Fit the extreme-value law on the best passages of clean texts."""
+        if len(best) > 1:
+            spread = max(float(np.std(best)), 0.25)
             self.decay = math.pi / (spread * math.sqrt(6))
-            self.scale = float(1 / np.mean(lengths * np.exp(-self.decay * scores)))
-        x, y = np.array([min(sum(e for *_, e in self.significant(t)), MOST_EVIDENCE) for t in texts]), np.array(toxic, float)
+            self.scale = float(1 / np.mean(n_words * np.exp(-self.decay * best)))
+
+    def fit_odds(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
+        """Fit the odds that a text with some evidence is toxic."""
         weights = np.zeros(2)
-        design = np.column_stack([x, np.ones(len(x))])
+        design = np.column_stack([np.log1p(evidence), np.ones(len(evidence))])
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-            slope = design.T @ (y - p) - 0.01 * weights
+            slope = design.T @ (toxic - p) - 0.01 * weights
             bend = (design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2)
             weights = weights + np.clip(np.linalg.solve(bend, slope), -5, 5)
         self.slope, self.intercept = max(0.0, float(weights[0])), float(weights[1])
@@ -157,17 +163,40 @@ def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(counts[True]) + len(counts[False]) > TERMS_AT_ONCE:
                 yield counted()
                 counts = {True: Counter(), False: Counter()}
-    yield counted()
+    if counts[True] or counts[False]:
+        yield counted()
+
+
+def calibrate(model: ToxicityModel, held: DataFrame) -> None:
+    """Fit chance and odds on texts (text, toxic) that the word scores haven't seen.
+
+    The texts are scored where they lie; the driver gets three numbers for each.
+    """
+    spark = held.sparkSession
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("struct<best:double,n_words:long>")
+    def best(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shared.value.best(t) for t in texts], columns=["best", "n_words"])
+
+    clean = held.where("not toxic").select(best("text").alias("b")).where("b.n_words > 0").select("b.*").toPandas()
+    model.fit_chance(clean["best"].to_numpy(), clean["n_words"].to_numpy())
+    fitted = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def evidence(texts: pd.Series) -> pd.Series:
+        return pd.Series([fitted.value.evidence(t) for t in texts], dtype=float)
+
+    known = held.select(evidence("text").alias("evidence"), F.col("toxic").cast("double").alias("toxic")).toPandas()
+    model.fit_odds(known["evidence"].to_numpy(), known["toxic"].to_numpy())
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS, most_terms: int = MOST_TERMS
-) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
     """Fit on documents (doc_id, text) with a label (doc_id, toxic).
 
-    At most about ``sample_docs`` labelled documents are used, and the
-    ``most_terms`` most telling terms. Three quarters give the word scores, the
-    rest the calibration. Documents without a text or label are left out.
+    At most about ``sample_docs`` labelled documents are used. Three quarters
+    give the word scores, the rest the calibration. Documents without a text or
+    label are left out; one with several labels or rows counts once for each.
     Without labels of both kinds, every text gets the same probability.
     """
     keep_text_batches_small(docs.sparkSession)
@@ -188,10 +217,8 @@ def train(
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(F.col("toxic") + F.col("clean") >= LEAST_TEXTS)
     )
-    telling = F.abs(F.col("toxic") * n_clean - F.col("clean") * n_toxic)
-    model = ToxicityModel(term_scores(counts.orderBy(telling.desc(), "term").limit(most_terms).collect(), n_toxic, n_clean))
-    held = sample.where("not fit").select("text", "toxic").collect()
-    model.calibrate([r["text"] for r in held], [int(r["toxic"]) for r in held])
+    model = ToxicityModel(term_scores(counts.collect(), n_toxic, n_clean))
+    calibrate(model, sample.where("not fit").select("text", "toxic"))
     return model
 
 
@@ -200,7 +227,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Passages are runs of words (first word, end, score) too high-scoring to
     turn up by chance in a clean text of that length. Null and empty texts have
-    none and get the probability of a text without evidence. All rows and
+    none and get the probability of a text without evidence. Equal texts get
+    equal scores, and an empty table stays empty. All rows and
     columns are kept; columns toxicity and passages of the input are replaced.
     """
     keep_text_batches_small(docs.sparkSession)

@@ -295,6 +295,8 @@ def test_toxicity_is_learned_from_labels(spark):
     scored = toxicity.score(docs, toxicity.train(docs, labels)).toPandas().set_index("doc_id")["toxicity"]
     assert all((scored[i] >= 0.3) == (i % 4 == 0) for i in range(400, 600))
     assert scored[600] == scored[601] < 0.3
+    few = labels.where("doc_id < 3").repartition(8)  # most tasks have no labelled row
+    assert toxicity.score(docs, toxicity.train(docs, few)).count() == 602
     unlabelled = toxicity.train(docs, labels.where("false"))
     assert toxicity.score(docs, unlabelled).select("toxicity").distinct().count() == 1
 
