@@ -8,9 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.landed import read_table
-from . import language, mixing, neighbours, packing, personal_data, secrets, text_copies, tokens, toxicity, vector_copies
+from . import (
+    divergence,
+    language,
+    mixing,
+    neighbours,
+    packing,
+    personal_data,
+    quality,
+    secrets,
+    text_copies,
+    tokens,
+    toxicity,
+    vector_copies,
+)
 
 TOXIC = 0.3
+GOOD = 0.3
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -72,6 +86,22 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document for quality with a model that never saw the held-out fifth's labels."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.train(docs, read_table(spark, root, "labels").where(~held_out))
+    score = F.col("quality")
+    return quality.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= GOOD).cast("int").alias("predicted")
+    )
+
+
+def divergence_of_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ from each other in their words, and by which terms."""
+    return divergence.source_divergence(read_table(spark, root, "documents"))
+
+
 def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
     """Find personal data in all documents; pattern counts per kind, a digest of the pattern spans and all spans."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
