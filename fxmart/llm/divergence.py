@@ -19,7 +19,7 @@ TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122
 LEAST_DOCS = 10
 TOP_TERMS = 10
 TERMS_AT_ONCE = 300_000
-BLOCK_ENTRIES = 1_000_000
+BLOCK_ENTRIES = 200_000
 TILE_SOURCES = 256
 PAIR_SCHEMA = "lang string, source string, item string, value long"
 
@@ -66,9 +66,9 @@ def compare_sources(entries: pd.DataFrame, sources: pd.DataFrame) -> pd.DataFram
     together are settled by counting.
     """
     names, unused = sources["source"].to_numpy(), sources["unused"].to_numpy(np.int64)
-    entries = entries.sort_values("term", kind="stable")
-    owner = pd.Index(names).get_indexer(entries["source"])
-    term, terms = pd.factorize(entries["term"])
+    entries = entries.sort_values("term_id", kind="stable")
+    owner = pd.Index(sources["source_id"]).get_indexer(entries["source_id"])
+    term, terms = pd.factorize(entries["term_id"])
     share = entries["p"].to_numpy(np.int64)
     first = np.searchsorted(term, np.arange(len(terms) + 1))
     used = np.bincount(owner, minlength=len(names))
@@ -129,10 +129,11 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms:
         counted.where("term is not null")
         .groupBy("lang", "term")
         .agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-        .where(F.col("docs") >= least_docs),
+        .where(F.col("docs") >= least_docs)
+        .withColumn("term_id", F.monotonically_increasing_id()),
         "common-terms",
     )
-    kept = counted.join(common.select("lang", "term", "lang_n"), ["lang", "term"])
+    kept = counted.join(common.drop("docs"), ["lang", "term"])
     langs = common.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     sources = (
         counted.where("term is null")
@@ -141,12 +142,14 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms:
         .join(langs, "lang", "left")
         .na.fill(0, ["total", "terms", "lang_total"])
     )
-    sources = materialize(sources, "sources")
+    sources = materialize(sources.withColumn("source_id", F.monotonically_increasing_id()), "sources")
     entries = materialize(
         kept.join(sources, ["lang", "source"]).select(
             "lang",
             "source",
+            "source_id",
             "term",
+            "term_id",
             share_of("n", "total", "terms").alias("p"),
             share_of("lang_n", "lang_total", "terms").alias("q"),
         ),
@@ -157,14 +160,14 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms:
     tiles = sources.groupBy("lang").agg(F.ceil(F.count("*") / TILE_SOURCES).cast("int").alias("tiles"))
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
     dealt = entries.join(tiles, "lang").select(
-        "lang", "source", "term", "p", F.pmod(F.xxhash64("term"), F.lit(blocks)).cast("int").alias("block"), every_tile
+        "lang", "source_id", "term_id", "p", F.pmod(F.xxhash64("term_id"), F.lit(blocks)).cast("int").alias("block"), every_tile
     )
     unused = F.when(F.col("terms") > 0, share_of("0", "total", "terms")).otherwise(1)
     in_tiles = sources.join(tiles, "lang").select(
-        "lang", "source", unused.alias("unused"), F.pmod(F.xxhash64("source"), "tiles").cast("int").alias("of"), every_tile
+        "lang", "source", "source_id", unused.alias("unused"), F.pmod(F.xxhash64("source"), "tiles").cast("int").alias("of"), every_tile
     )
     peers = in_tiles.select(
-        "lang", "source", "unused", (F.col("of") == F.col("tile")).alias("here"), "tile",
+        "lang", "source", "source_id", "unused", (F.col("of") == F.col("tile")).alias("here"), "tile",
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
     )
     key = ("lang", "block", "tile")
