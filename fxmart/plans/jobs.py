@@ -8,7 +8,6 @@ the daily reports.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -345,25 +344,13 @@ def _fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     return Warehouse(spark, fresh_folder(spark, purpose))
 
 
-def _load_one_day(spark: SparkSession, root: str, run_day, purpose: str) -> tuple[Warehouse, DataFrame]:
-    """A fresh warehouse holding the rates of the days before ``run_day`` that its
-    late lines refer to (as earlier scheduled loads would have left them), then
-    the daily load of ``run_day``."""
-    lines, countries, replies = _landed(spark, root)
-    warehouse = _fresh_warehouse(spark, purpose)
-    earliest = loads.earliest_invoice_day(lines, run_day)
-    day = dt.date.fromisoformat(run_day)
-    if earliest is not None and earliest < day:
-        loads.load_rates(warehouse, replies, earliest, day - dt.timedelta(days=1))
-    return warehouse, loads.daily_load(spark, warehouse, lines, countries, replies, day)
-
-
 def daily_load(spark: SparkSession, root: str, run_day=DAILY_RUN_DAY) -> DataFrame:
-    return _load_one_day(spark, root, run_day, "daily-load")[1]
+    return loads.daily_load(spark, _fresh_warehouse(spark, "daily-load"), *_landed(spark, root), run_day)
 
 
 def facts_of_run_date(spark: SparkSession, root: str, run_day=DAILY_RUN_DAY) -> DataFrame:
-    warehouse, _ = _load_one_day(spark, root, run_day, "facts-of-day")
+    warehouse = _fresh_warehouse(spark, "facts-of-day")
+    loads.daily_load(spark, warehouse, *_landed(spark, root), run_day)
     return loads.facts_of_run_date(warehouse, run_day)
 
 

@@ -6,7 +6,8 @@ A load of run days [first, last]:
    written once under a staging folder that cuts the lineage;
 2. writes the day's unparseable lines to ``quarantine``;
 3. replaces ``dim_country`` from the country list (kept when the list is absent);
-4. replaces the ``dim_fx_rate`` partitions of the requested days in range;
+4. replaces the ``dim_fx_rate`` partitions of its days, and stores the rates of the
+   lines' other invoice days where no load has stored them yet;
 5. replaces the ``dim_date`` partitions: each new invoice second goes to the
    earliest run day that carried it, earlier partitions win;
 6. replaces the ``fact_transaction`` partitions, using all stored rates so late
@@ -30,10 +31,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import SPAN_END, SPAN_START
-from ..operators import model, quality, rates, staging
 from ..functions.parsing import text_day
+from ..operators import model, quality, rates, staging
 from ..sources import landed
-from .intermediate import materialize
+from .intermediate import Stored, materialize
 from .warehouse import Warehouse, remove_own_folder, stamp
 
 
@@ -101,23 +102,26 @@ def load_days(
         warehouse.replace("dim_country", stamp(listed, loaded_at))
     dim_country = warehouse.read("dim_country")
 
-    # 4. the requested days' rates
-    day_replies = replies.withColumn("run_date", text_day(F.col("requested_for"))).where(selected).drop("run_date")
-    new_rates = rates.dim_fx_rate(day_replies).withColumn("run_date", F.to_date("file_date"))
-    warehouse.replace_days("dim_fx_rate", stamp(new_rates, loaded_at), selected, ["exchange"])
+    # 4. the requested days' rates, and those of the lines' other invoice days where none are
+    #    stored. The invoice days of each run day are kept; reports prune run days by them.
+    coverage = Stored(
+        typed.groupBy("run_date", F.to_date("invoice_date").alias("invoice_day")).agg(F.count(F.lit(1)).alias("n_lines")),
+        "coverage",
+    )
+    invoice_days = {r[0] for r in coverage.rows.where("invoice_day is not null").select("invoice_day").distinct().collect()}
+    missing = sorted(invoice_days.difference(warehouse.stored_days("dim_fx_rate")))
+    rated = selected | F.col("run_date").isin([F.lit(d) for d in missing]) if missing else selected
+    _replace_rates(warehouse, replies, rated, loaded_at)
     dim_fx_rate = warehouse.read("dim_fx_rate")
 
     # 5. calendar rows: each second belongs to the earliest run day that carried it
     _load_dates(spark, warehouse, typed, selected, staging_path, loaded_at)
 
-    # 6. facts, with the rates now stored for every invoice day, and the invoice
-    #    days each run day covers (lets reports prune run-day partitions)
+    # 6. facts, with the rates now stored for every invoice day
     facts = model.fact_transaction(typed, dim_country, dim_fx_rate, buckets)
     warehouse.replace_days("fact_transaction", stamp(facts, loaded_at), selected, ["id"])
-    coverage = typed.groupBy("run_date", F.to_date("invoice_date").alias("invoice_day")).agg(
-        F.count(F.lit(1)).alias("n_lines")
-    )
-    warehouse.replace_days("run_day_coverage", stamp(coverage, loaded_at), selected, ["invoice_day"])
+    warehouse.replace_days("run_day_coverage", stamp(coverage.rows, loaded_at), selected, ["invoice_day"])
+    coverage.discard()
 
     # 7. checks (stored with the load), then clean up the staging data
     checks = day_checks(warehouse, lines, replies, staged, first, last, selected)
@@ -220,26 +224,21 @@ def facts_of_run_date(warehouse: Warehouse, run_day) -> DataFrame:
     return stored_facts(warehouse, run_day, run_day)
 
 
-def load_rates(warehouse: Warehouse, replies: DataFrame, first_day=None, last_day=None, loaded_at=None, days=None) -> None:
-    """Replace the dim_fx_rate partitions of the requested days [first_day, last_day], or of ``days``."""
-    warehouse.ensure_all()
-    requested = text_day(F.col("requested_for"))
+def _replace_rates(warehouse: Warehouse, replies: DataFrame, days: Column, loaded_at) -> None:
+    """Replace the rates of the requested days that ``days`` selects by ``run_date``."""
+    asked = replies.withColumn("run_date", text_day(F.col("requested_for"))).where(days).drop("run_date")
+    new_rates = rates.dim_fx_rate(asked).withColumn("run_date", F.to_date("file_date"))
+    warehouse.replace_days("dim_fx_rate", stamp(new_rates, loaded_at), days, ["exchange"])
 
-    def selected(day: Column) -> Column:
-        if days is not None:
-            return day.isin([F.lit(_day(d)) for d in days])
-        return day.between(F.lit(_day(first_day)), F.lit(_day(last_day)))
 
-    new_rates = rates.dim_fx_rate(replies.where(selected(requested))).withColumn("run_date", F.to_date("file_date"))
-    stamped = stamp(new_rates, loaded_at or _now())
-    warehouse.replace_days("dim_fx_rate", stamped, selected(F.col("run_date")), ["exchange"])
-
-
-def earliest_invoice_day(lines: DataFrame, run_day) -> dt.date | None:
-    """The earliest invoice day among a run day's valid lines (late lines reach back)."""
-    typed = staging.typed_invoice_lines(landed.scan_daily_files(lines, run_day, run_day).drop("run_date"))
-    value = typed.agg(F.min(F.to_date("invoice_date"))).first()[0]
-    return value
+def load_rates(warehouse: Warehouse, replies: DataFrame, first_day=None, last_day=None, loaded_at=None, days=None) -> None:
+    """Replace the dim_fx_rate partitions of the requested days [first_day, last_day], or of ``days``."""
+    day = F.col("run_date")
+    if days is not None:
+        selected = day.isin([F.lit(_day(d)) for d in days])
+    else:
+        selected = day.between(F.lit(_day(first_day)), F.lit(_day(last_day)))
+    _replace_rates(warehouse, replies, selected, loaded_at or _now())
 
 
 def restage_countries(warehouse: Warehouse, countries: DataFrame | None) -> DataFrame:

@@ -9,7 +9,10 @@ load. Every written row carries ``extracted_at``, one load time per run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+import re
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -159,10 +162,12 @@ class Warehouse:
         columns = [f.name for f in SCHEMAS[name].fields]
         rows.select(*columns).coalesce(1).write.mode("overwrite").parquet(self.path(name))
 
-    def _day_files(self, name: str, days: Column) -> dict:
-        """One stored file of each of these run days; files are never written twice under one name."""
-        stored = self.read(name).where(days).groupBy(PARTITION).agg(F.min("_metadata.file_path"))
-        return dict(stored.collect())
+    def stored_days(self, name: str) -> list[dt.date]:
+        """The run days that the table has a folder for, from one listing of its folder."""
+        self.ensure(name)
+        hpath, fs = _hadoop_path(self.spark, self.path(name))
+        names = (str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())
+        return sorted(dt.date.fromisoformat(n[-10:]) for n in names if re.fullmatch(rf"{PARTITION}=\d{{4}}-\d\d-\d\d", n))
 
     def replace_days(self, name: str, rows: DataFrame, days: Column, sort_cols: list[str] | None = None) -> None:
         """Replace the partitions of the run days that ``days`` selects; other partitions stay.
@@ -175,18 +180,20 @@ class Warehouse:
         rows are sorted by (run_date, sort columns) for tight Parquet statistics.
         """
         columns = [f.name for f in SCHEMAS[name].fields]
-        before = self._day_files(name, days)
+        stored = [(d,) for d in self.stored_days(name)]
+        before = {r[0] for r in self.spark.createDataFrame(stored, f"{PARTITION} date").where(days).collect()}
+        written = Observation()
         laid_out = rows.select(*columns).hint("rebalance", PARTITION)
         laid_out = laid_out.sortWithinPartitions(PARTITION, *(sort_cols or []))
         (
-            laid_out.write.mode("overwrite")
+            laid_out.observe(written, F.collect_set(PARTITION).alias("days"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)
             .parquet(self.path(name))
         )
-        untouched = before.items() & self._day_files(name, days).items()
         nothing = self.spark.createDataFrame([], SCHEMAS[name]).drop(PARTITION)
-        for day, _ in untouched:
+        for day in sorted(before.difference(written.get.get("days") or [])):
             nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{PARTITION}={day}")
 
     def append(self, name: str, rows: DataFrame) -> None:

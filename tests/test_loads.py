@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fxmart.plans import loads
-from fxmart.plans.star import load_star
+from fxmart.plans.star import build_star, load_star
 from fxmart.plans.warehouse import Warehouse
 from fxmart.sources import landed
 
@@ -46,13 +46,25 @@ def test_backfill_equals_day_by_day_and_reruns_change_nothing(spark, sf001, scra
 def test_loaded_facts_equal_the_fact_table(spark, sf001, scratch):
     lines, countries, replies = _inputs(spark, sf001)
     warehouse = Warehouse(spark, f"{scratch}/wh")
-    # Late lines of the first day use rates that earlier loads stored.
-    loads.load_rates(warehouse, replies, FIRST - dt.timedelta(days=7), FIRST - dt.timedelta(days=1))
+    # The first day's late lines need rates of days before it, which the load stores itself.
     facts = loads.backfill(spark, warehouse, lines, countries, replies, FIRST, LAST)
     expected = load_star(spark, sf001).fact.where(F.col("run_date").between(F.lit(FIRST), F.lit(LAST)))
     assert normalise(tuple(r) for r in facts.collect()) == normalise(tuple(r) for r in expected.collect())
 
 
+def test_one_day_is_priced_in_an_empty_warehouse(spark, sf001, scratch):
+    """One made-up line is dated after its own file."""
+    lines, countries, replies = _inputs(spark, sf001)
+    day = dt.date(2010, 12, 6)
+    early = landed.scan_daily_files(lines, day, day).drop("run_date").where("invoice_date like '2010-12-06%'").limit(1)
+    lines = lines.union(early.withColumn("invoice_date", F.lit("2010-12-08 10:00:00")))
+    facts = loads.daily_load(spark, Warehouse(spark, f"{scratch}/wh"), lines, countries, replies, day)
+    star = build_star(lines, countries, replies)
+    expected = star.fact.where(F.col("run_date") == F.lit(day))
+    assert normalise(tuple(r) for r in facts.collect()) == normalise(tuple(r) for r in expected.collect())
+    assert facts.where("fx_rate_id is not null and invoice_date > '2010-12-07'").count() > 0
+
+
 def test_checks_skip_days_without_files(spark, sf001, scratch):
     lines, countries, replies = _inputs(spark, sf001)
     warehouse = Warehouse(spark, f"{scratch}/checks")
