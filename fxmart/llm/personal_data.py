@@ -25,7 +25,7 @@ OTHER = len(KINDS)
 ROUNDS = 8
 AGREEMENT = 6.0
 LEAST_SHARE = 0.02
-MOST_SHAPES = 10_000
+MOST_DIGITS = 20
 
 
 def luhn(digits: str) -> bool:
@@ -69,6 +69,16 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def shape_of(word: str) -> str:
+    """How a token looks: its number of digits, up to ``MOST_DIGITS``, and which signs stand between them.
+
+    There are a few thousand shapes at most, whatever the texts hold.
+    """
+    signs = "".join(sign for sign in " ().-+@" if sign in word)
+    letters = "a" if any(c.isalpha() for c in word) else ""
+    return f"{letters}{signs}{min(sum(c.isdigit() for c in word), MOST_DIGITS)}"
+
+
 class Token:
     """A stretch of text that may be personal data: its place, label, shape, and what similar tokens have in common."""
 
@@ -78,7 +88,7 @@ class Token:
         self.start, self.end, self.kind = start, end, kind
         word = text[start:end]
         digits = re.sub("[^0-9]", "", word)
-        self.shape = re.sub("[A-Za-z]+", "a", re.sub("[0-9]", "9", word[:24]))
+        self.shape = shape_of(word)
         self.key = word.split("@")[0].lower() if kind == 0 or not digits.isdigit() or "." in word[:-1] else digits[-9:]
 
 
@@ -168,7 +178,7 @@ class EntityField:
     def spans(self, text: str) -> list[tuple[int, int, str, bool]]:
         """Spans (start, end, kind, whether a pattern found it) of a text's personal data, in text order."""
         tokens = tokens_of(text)
-        if any(t.kind == OTHER for t in tokens) and any(t.kind != OTHER for t in tokens):
+        if any(t.kind == OTHER for t in tokens):
             kinds = self.labels(tokens)
         else:
             kinds = [t.kind for t in tokens]
@@ -179,7 +189,7 @@ class EntityField:
 def learn(docs: DataFrame) -> EntityField:
     """Learn the field from all texts: how often each shape has each label, and which labels follow each other.
 
-    What the patterns find serves as labels. The commonest 10,000 shapes are kept.
+    What the patterns find serves as labels.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -199,10 +209,9 @@ def learn(docs: DataFrame) -> EntityField:
 
     keep_text_batches_small(docs.sparkSession)
     counts = docs.select("text").mapInPandas(count, "shape string, kind int, n long").groupBy("shape", "kind")
-    common = counts.agg(F.sum("n").alias("n")).orderBy(F.col("shape").isNotNull(), F.desc("n"), "shape", "kind")
     shapes: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(KINDS) + 1))
     follows = np.zeros((len(KINDS) + 1, len(KINDS) + 1))
-    for shape, kind, n in common.limit(MOST_SHAPES).collect():
+    for shape, kind, n in counts.agg(F.sum("n")).collect():
         if shape is None:
             follows[kind // 8, kind % 8] += n
         else:

@@ -197,6 +197,24 @@ def test_texts_of_one_sketch_are_all_compared():
 
 # --- personal data and secrets (all made up for these tests) ----------------------
 
+
+def test_a_mistyped_card_number_is_marked_with_and_without_an_address():
+    usual = {"16": np.array([0.0, 0, 90, 0, 10])}
+    field = personal_data.EntityField(usual, np.ones((5, 5)))
+    card = "4111111111111112"
+    for text in (f"pay {card} now", f"jo@mail.example pay {card} now", f"pay {card} now, jo@mail.example"):
+        start = text.index(card)
+        assert (start, start + 16, "card", False) in field.spans(text)
+    assert field.spans("order 123456789012 came") == []
+
+
+def test_shapes_are_few():
+    draw = random.Random(9)
+    numbers = {"".join(draw.choices("0123456789 .-()", k=draw.randrange(9, 60))) for _ in range(20_000)}
+    assert len({personal_data.shape_of(n) for n in numbers}) <= 32 * 21
+    assert personal_data.shape_of("1" * 10**6) == personal_data.shape_of("2" * 20)
+
+
 def test_numbers_of_any_length_and_many_addresses():
     assert personal_data.pattern_spans("9" * 6000 + ".1.2.3") == []
     assert personal_data.pattern_spans("0" * 6000 + "7.1.2.3") == [(0, 1, 6007)]
