@@ -82,12 +82,13 @@ def pattern_secrets(text: Column) -> Column:
 
 
 def pairs_of(value: Column) -> Column:
-    """Codes of a string's adjacent characters; characters beyond ASCII share one code."""
+    """Codes of a string's adjacent characters; characters beyond ASCII share one code.
 
-    def code(at: Column) -> Column:
-        return F.least(F.ascii(F.substring(value, at, F.lit(1))), F.lit(SYMBOLS - 1))
-
-    return F.transform(F.sequence(F.lit(1), F.length(value) - 1), lambda i: code(i) * SYMBOLS + code(i + 1))
+    The string is cut into characters once, so the work grows with its length alone.
+    """
+    codes = F.transform(F.split(value, ""), lambda c: F.least(F.ascii(c), F.lit(SYMBOLS - 1)))
+    pairs = F.greatest(F.size(codes) - 1, F.lit(0))
+    return F.zip_with(F.slice(codes, 1, pairs), F.slice(codes, 2, pairs), lambda a, b: a * SYMBOLS + b)
 
 
 def train(samples: DataFrame) -> list[float]:

@@ -283,6 +283,16 @@ def test_secrets_by_pattern_and_by_model(spark):
     assert [s["value"] for s in rows[64]] == ["longenough"]
 
 
+def test_character_pairs_of_any_string(spark):
+    values = ["ab", "x", "", "aéb", "a" * 1_000_000]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
+    pairs = secrets.pairs_of(F.col("value"))
+    found = rows.orderBy("i").select(F.slice(pairs, 1, 3), F.size(pairs)).collect()
+    a, b, far = ord("a"), ord("b"), 127
+    assert [r[0] for r in found] == [[a * 128 + b], [], [], [a * 128 + far, far * 128 + b], [a * 129] * 3]
+    assert found[-1][1] == 999_999
+
+
 # --- toxicity and language ----------------------------------------------------------
 
 
