@@ -133,7 +133,7 @@ def source_divergence(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms:
         .withColumn("term_id", F.monotonically_increasing_id()),
         "common-terms",
     )
-    kept = counted.join(common.drop("docs"), ["lang", "term"])
+    kept = materialize(counted.join(common.drop("docs"), ["lang", "term"]).drop("docs"), "kept-terms")
     langs = common.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     sources = (
         counted.where("term is null")
