@@ -22,19 +22,6 @@ def blank_to_null(col: Column) -> Column:
     return F.when(strip_blanks(col) != F.lit(""), col)
 
 
-def blanks_to_null(df, columns):
-    """Apply :func:`blank_to_null` to the named text columns, keeping column order."""
-    wanted = set(columns)
-    return df.select(
-        *[blank_to_null(F.col(c)).alias(c) if c in wanted else F.col(c) for c in df.columns]
-    )
-
-
 def utf8_bytes(col: Column) -> Column:
     """Length of a string in UTF-8 bytes (the unit of bounded warehouse columns)."""
     return F.octet_length(col)
-
-
-def starts_with_any(col: Column, prefixes: str) -> Column:
-    """True when the first character of ``col`` is one of ``prefixes``."""
-    return F.substring(col, 1, 1).isin(*list(prefixes))

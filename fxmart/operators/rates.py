@@ -92,15 +92,19 @@ def dim_fx_rate(replies: DataFrame) -> DataFrame:
 
     The id depends on the currency and the requested day alone, so a later
     reply with more or other currencies never changes the ids that stored facts
-    refer to. The key check of the star schema reports ids that collide.
+    refer to.
     """
-    rows = _rate_rows(chosen_replies(replies))
+    return numbered_rates(fx_rate_landing_rows(replies))
+
+
+def numbered_rates(rows: DataFrame) -> DataFrame:
+    """``dim_fx_rate`` from rows of the per-day rate files."""
     return rows.select(
         rate_id(F.col("exchange"), F.col("file_date")).alias("id"),
         "exchange",
         "base",
         "rates",
-        day_midnight(F.col("quote_day")).alias("date"),
+        day_midnight(F.col("date")).alias("date"),
         day_midnight(F.col("file_date")).alias("file_date"),
     )
 

@@ -197,26 +197,30 @@ TEXT_LIMITS = {
 }
 
 
-def oversize_text(table: DataFrame, table_name: str, limits: dict[str, int] | None = None) -> DataFrame:
-    """Distinct text values over their column's byte limit, with byte/char lengths and row counts."""
+def oversize_text(table: DataFrame, table_name: str, limits: dict[str, int] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct text values over their column's byte limit, with byte/char lengths and row counts.
+
+    One pass over the table; rows without such a value end there. ``by`` names
+    columns, such as the run day, to count apart; they come last in the result.
+    """
     limits = limits if limits is not None else TEXT_LIMITS[table_name]
-    stacked = None
-    for column, limit in limits.items():
-        part = (
-            table.select(F.col(column).alias("value"))
-            .where(utf8_bytes(F.col("value")) > limit)
-            .select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), "value")
+    over = [
+        F.when(utf8_bytes(F.col(c)) > limit, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+        for c, limit in limits.items()
+    ]
+    cells = table.select(*by, F.explode(F.array_compact(F.array(*over))).alias("cell"))
+    return (
+        cells.groupBy(F.lit(table_name).alias("table_name"), "cell.column_name", "cell.value", *by)
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .select(
+            "table_name",
+            "column_name",
+            "value",
+            utf8_bytes(F.col("value")).alias("n_bytes"),
+            F.char_length("value").alias("n_chars"),
+            "n_rows",
+            *by,
         )
-        stacked = part if stacked is None else stacked.unionByName(part)
-    return stacked.groupBy("table_name", "column_name", "value").agg(
-        F.count(F.lit(1)).alias("n_rows")
-    ).select(
-        "table_name",
-        "column_name",
-        "value",
-        utf8_bytes(F.col("value")).alias("n_bytes"),
-        F.char_length("value").alias("n_chars"),
-        "n_rows",
     )
 
 

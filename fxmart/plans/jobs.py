@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .. import SPAN_END, SPAN_START
 from ..operators import baskets, model, modelling, quality, rates, restatement, sales, sketches, staging
 from ..sources import landed
-from . import closing, current_rates, landing, loads, reports
+from . import closing, current_rates, daily_revenue, landing, loads, reports
 from .intermediate import fresh_folder, materialize
 from .star import build_star, load_star
 from .warehouse import Warehouse
@@ -367,6 +367,13 @@ def warehouse_multi_currency_report(spark: SparkSession, root: str, start=REPORT
     return reports.stored_report(warehouse, start, end)
 
 
+def daily_product_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Load the whole span, keeping the revenue table in step, and return that table."""
+    warehouse = _fresh_warehouse(spark, "daily-revenue")
+    daily_revenue.load_days(spark, warehouse, *_landed(spark, root), SPAN_START, SPAN_END)
+    return daily_revenue.stored_revenue(warehouse)
+
+
 def restage_countries(spark: SparkSession, root: str) -> DataFrame:
     warehouse = _fresh_warehouse(spark, "restage")
     return loads.restage_countries(warehouse, landed.country_currency(spark, root))

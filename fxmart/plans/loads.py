@@ -4,7 +4,8 @@ A load of run days [first, last]:
 
 1. stages the raw lines of those days (all shards) with blank cells as NULL,
    written once under a staging folder that cuts the lineage;
-2. writes the day's unparseable lines to ``quarantine``;
+2. writes the day's unparseable lines to ``quarantine``, and text cells over their
+   column's limit, which are loaded whole, to ``oversize_text``;
 3. replaces ``dim_country`` from the country list (kept when the list is absent);
 4. replaces the ``dim_fx_rate`` partitions of its days, and stores the rates of the
    lines' other invoice days where no load has stored them yet;
@@ -33,7 +34,8 @@ from pyspark.sql import functions as F
 from .. import SPAN_END, SPAN_START
 from ..functions.parsing import text_day
 from ..operators import model, quality, rates, staging
-from ..sources import landed
+from ..sources import files, landed
+from . import landing
 from .intermediate import Stored, materialize
 from .warehouse import Warehouse, remove_own_folder, stamp
 
@@ -58,8 +60,14 @@ def load_days(
     buckets: int = 64,
     check: bool = True,
     days: list | None = None,
+    presence: DataFrame | None = None,
 ) -> DataFrame:
-    """Load the run days [first_day, last_day], or the given ``days``; returns their load checks."""
+    """Load the run days [first_day, last_day], or the given ``days``; returns their load checks.
+
+    ``replies`` holds stored replies of the rate service or rows of the per-day
+    rate files. ``presence`` tells which inputs each day has; by default the
+    lines and the stored replies tell.
+    """
     if days is not None:
         chosen = sorted({_day(d) for d in days})
         first, last = chosen[0], chosen[-1]
@@ -94,12 +102,15 @@ def load_days(
         "run_date",
     )
     warehouse.replace_days("quarantine", stamp(quarantined, loaded_at), selected)
+    too_long = staging.oversize_text(staged, "invoice_lines", by=("run_date",))
+    warehouse.replace_days("oversize_text", stamp(too_long, loaded_at), selected)
 
     # 3. countries: replaced when the list is present, kept otherwise.
     if countries is not None:
         listed = model.dim_country(countries)
         _renumber_countries(warehouse, listed, ~selected)
         warehouse.replace("dim_country", stamp(listed, loaded_at))
+        warehouse.replace("oversize_country_text", stamp(staging.oversize_text(countries, "country_currency"), loaded_at))
     dim_country = warehouse.read("dim_country")
 
     # 4. the requested days' rates, and those of the lines' other invoice days where none are
@@ -124,7 +135,11 @@ def load_days(
     coverage.discard()
 
     # 7. checks (stored with the load), then clean up the staging data
-    checks = day_checks(warehouse, lines, replies, staged, first, last, selected)
+    if presence is None:
+        presence = quality.input_presence_by_day(
+            landed.with_run_date(lines).where(selected).drop("run_date"), replies, first, last
+        )
+    checks = day_checks(warehouse, presence.where(selected), staged, selected)
     warehouse.replace_days("load_checks", stamp(checks, loaded_at), selected, ["table_name"])
     stored = warehouse.read("load_checks").where(selected)
     if check:
@@ -181,11 +196,8 @@ def _load_dates(spark: SparkSession, warehouse: Warehouse, typed: DataFrame, sel
     warehouse.replace_days("dim_date", spark.read.schema(kept.schema).parquet(fixed_path), days, ["id"])
 
 
-def day_checks(warehouse: Warehouse, lines, replies, staged, first, last, selected) -> DataFrame:
+def day_checks(warehouse: Warehouse, presence: DataFrame, staged: DataFrame, selected: Column) -> DataFrame:
     """Load checks of the loaded run days against the stored tables."""
-    presence = quality.input_presence_by_day(
-        landed.with_run_date(lines).where(selected).drop("run_date"), replies, first, last
-    ).where(selected)
     typed = staged.where(
         ~(F.col("bad_quantity") | F.col("bad_price") | F.col("bad_invoice_date") | F.col("bad_customer_id"))
     )
@@ -210,6 +222,35 @@ def backfill(spark, warehouse: Warehouse, lines, countries, replies, first_day=S
     return stored_facts(warehouse, first_day, last_day)
 
 
+def load_landed_files(
+    spark: SparkSession, warehouse: Warehouse, landing_root: str, first_day=SPAN_START, last_day=SPAN_END, loaded_at=None, buckets: int = 64
+) -> DataFrame:
+    """Load run days from the files below ``landing_root`` alone and return their stored fact rows.
+
+    Reads the gzipped CSV shards of each day, the country list and the per-day
+    rate files. The shards are parsed once, into the staging data. A day
+    without a file is skipped; a file without lines fails its row-count check.
+    """
+    lines = files.read_transaction_files(spark, landing_root, first_day, last_day)
+    rated = spark.createDataFrame([(d,) for d in landing.landed_rate_days(spark, landing_root)], "run_date date")
+    presence = files.input_presence(spark, landing_root, first_day, last_day).join(
+        rated.withColumn("has_rate_reply", F.lit(True)), "run_date", "left"
+    )
+    load_days(
+        spark,
+        warehouse,
+        lines,
+        files.read_country_file(spark, landing_root),
+        landing.read_landed_fx_rates(spark, landing_root),
+        first_day,
+        last_day,
+        loaded_at,
+        buckets,
+        presence=presence.na.fill(False, ["has_rate_reply"]),
+    )
+    return stored_facts(warehouse, first_day, last_day)
+
+
 FACT_OUTPUT = model.FACT_COLUMNS
 
 
@@ -226,8 +267,12 @@ def facts_of_run_date(warehouse: Warehouse, run_day) -> DataFrame:
 
 def _replace_rates(warehouse: Warehouse, replies: DataFrame, days: Column, loaded_at) -> None:
     """Replace the rates of the requested days that ``days`` selects by ``run_date``."""
-    asked = replies.withColumn("run_date", text_day(F.col("requested_for"))).where(days).drop("run_date")
-    new_rates = rates.dim_fx_rate(asked).withColumn("run_date", F.to_date("file_date"))
+    if "body" in replies.columns:
+        asked = replies.withColumn("run_date", text_day(F.col("requested_for"))).where(days).drop("run_date")
+        new_rates = rates.dim_fx_rate(asked)
+    else:
+        new_rates = rates.numbered_rates(replies)
+    new_rates = new_rates.withColumn("run_date", F.to_date("file_date")).where(days)
     warehouse.replace_days("dim_fx_rate", stamp(new_rates, loaded_at), days, ["exchange"])
 
 
@@ -259,10 +304,7 @@ def restage_countries(warehouse: Warehouse, countries: DataFrame | None) -> Data
 
 def load_from_sql(spark: SparkSession, warehouse: Warehouse, target: str, sql: str, truncate: bool = False) -> DataFrame:
     """Run caller-supplied SQL and insert its rows into ``target``; ``truncate`` empties it first."""
-    result = spark.sql(sql)
-    path = warehouse.path(target)
-    result.write.mode("overwrite" if truncate else "append").parquet(path)
-    return spark.read.schema(result.schema).parquet(path)
+    return warehouse.insert(target, spark.sql(sql), truncate)
 
 
 # Reference SQL (DuckDB dialect) over the landed tables.

@@ -1,8 +1,7 @@
 """Table storage for the star schema: Parquet folders under one warehouse root.
 
-``dim_country`` is replaced whole on every load. ``dim_fx_rate``,
-``dim_date``, ``fact_transaction`` and ``quarantine`` are partitioned by
-``run_date`` and a load replaces only the partitions of its run days (dynamic
+``dim_country`` is replaced whole on every load. All other tables are
+partitioned by day, mostly by ``run_date``, and a load replaces only the partitions of its run days (dynamic
 partition overwrite), so loading a day twice leaves the tables as after one
 load. Every written row carries ``extracted_at``, one load time per run.
 """
@@ -16,8 +15,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PARTITION = "run_date"
-
 SCHEMAS: dict[str, T.StructType] = {
     "dim_country": T.StructType(
         [
@@ -98,6 +95,41 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("run_date", T.DateType()),
         ]
     ),
+    "oversize_text": T.StructType(
+        [
+            T.StructField("table_name", T.StringType()),
+            T.StructField("column_name", T.StringType()),
+            T.StructField("value", T.StringType()),
+            T.StructField("n_bytes", T.IntegerType()),
+            T.StructField("n_chars", T.IntegerType()),
+            T.StructField("n_rows", T.LongType()),
+            T.StructField("extracted_at", T.TimestampNTZType()),
+            T.StructField("run_date", T.DateType()),
+        ]
+    ),
+    "oversize_country_text": T.StructType(
+        [
+            T.StructField("table_name", T.StringType()),
+            T.StructField("column_name", T.StringType()),
+            T.StructField("value", T.StringType()),
+            T.StructField("n_bytes", T.IntegerType()),
+            T.StructField("n_chars", T.IntegerType()),
+            T.StructField("n_rows", T.LongType()),
+            T.StructField("extracted_at", T.TimestampNTZType()),
+        ]
+    ),
+    "daily_product_revenue": T.StructType(
+        [
+            T.StructField("stock_code", T.StringType()),
+            T.StructField("local_currency", T.StringType()),
+            T.StructField("n_lines", T.LongType()),
+            T.StructField("units", T.LongType()),
+            T.StructField("total_base_price", T.DecimalType(38, 2)),
+            T.StructField("total_local_price", T.DecimalType(38, 2)),
+            T.StructField("extracted_at", T.TimestampNTZType()),
+            T.StructField("invoice_date", T.DateType()),
+        ]
+    ),
     "run_day_coverage": T.StructType(
         [
             T.StructField("invoice_day", T.DateType()),
@@ -107,7 +139,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ]
     ),
 }
-PARTITIONED = {"dim_date", "dim_fx_rate", "fact_transaction", "quarantine", "load_checks", "run_day_coverage"}
+# The day that each table is partitioned by.
+PARTITIONED = dict.fromkeys(
+    ["dim_date", "dim_fx_rate", "fact_transaction", "quarantine", "load_checks", "oversize_text", "run_day_coverage"], "run_date"
+) | {"daily_product_revenue": "invoice_date"}
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -145,7 +180,7 @@ class Warehouse:
         empty = self.spark.createDataFrame([], SCHEMAS[name])
         writer = empty.write.mode("overwrite")
         if name in PARTITIONED:
-            writer = writer.partitionBy(PARTITION)
+            writer = writer.partitionBy(PARTITIONED[name])
         writer.parquet(self.path(name))
 
     def ensure_all(self) -> None:
@@ -159,50 +194,78 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace the whole (unpartitioned) table."""
-        columns = [f.name for f in SCHEMAS[name].fields]
-        rows.select(*columns).coalesce(1).write.mode("overwrite").parquet(self.path(name))
+        named_columns(rows, SCHEMAS[name]).coalesce(1).write.mode("overwrite").parquet(self.path(name))
 
     def stored_days(self, name: str) -> list[dt.date]:
-        """The run days that the table has a folder for, from one listing of its folder."""
+        """The days that the table has a partition for, from one listing of its folder."""
         self.ensure(name)
         hpath, fs = _hadoop_path(self.spark, self.path(name))
         names = (str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())
-        return sorted(dt.date.fromisoformat(n[-10:]) for n in names if re.fullmatch(rf"{PARTITION}=\d{{4}}-\d\d-\d\d", n))
+        return sorted(dt.date.fromisoformat(n[-10:]) for n in names if re.fullmatch(rf"{PARTITIONED[name]}=\d{{4}}-\d\d-\d\d", n))
 
     def replace_days(self, name: str, rows: DataFrame, days: Column, sort_cols: list[str] | None = None) -> None:
-        """Replace the partitions of the run days that ``days`` selects; other partitions stay.
+        """Replace the partitions of the days that ``days`` selects; other partitions stay.
 
         ``rows`` holds rows of those days alone. A day without rows is emptied.
 
-        Rows are rebalanced by run day before the write: each day goes to one
+        Rows are rebalanced by day before the write: each day goes to one
         task, so it lands in one file, while adaptive execution splits a day
         that is too large for one task and merges small ones. Within a task
-        rows are sorted by (run_date, sort columns) for tight Parquet statistics.
+        rows are sorted by (day, sort columns) for tight Parquet statistics.
         """
-        columns = [f.name for f in SCHEMAS[name].fields]
+        partition = PARTITIONED[name]
         stored = [(d,) for d in self.stored_days(name)]
-        before = {r[0] for r in self.spark.createDataFrame(stored, f"{PARTITION} date").where(days).collect()}
+        before = {r[0] for r in self.spark.createDataFrame(stored, f"{partition} date").where(days).collect()}
         written = Observation()
-        laid_out = rows.select(*columns).hint("rebalance", PARTITION)
-        laid_out = laid_out.sortWithinPartitions(PARTITION, *(sort_cols or []))
+        laid_out = named_columns(rows, SCHEMAS[name]).hint("rebalance", partition)
+        laid_out = laid_out.sortWithinPartitions(partition, *(sort_cols or []))
         (
-            laid_out.observe(written, F.collect_set(PARTITION).alias("days"))
+            laid_out.observe(written, F.collect_set(partition).alias("days"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
+            .partitionBy(partition)
             .parquet(self.path(name))
         )
-        nothing = self.spark.createDataFrame([], SCHEMAS[name]).drop(PARTITION)
+        nothing = self.spark.createDataFrame([], SCHEMAS[name]).drop(partition)
         for day in sorted(before.difference(written.get.get("days") or [])):
-            nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{PARTITION}={day}")
+            nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{partition}={day}")
+
+    def insert(self, name: str, rows: DataFrame, truncate: bool = False) -> DataFrame:
+        """Insert rows into a table by column name and return the table; ``truncate`` empties it first.
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Insert rows into the named columns of a table (kept for caller-supplied loads)."""
-        columns = [f.name for f in SCHEMAS[name].fields]
-        writer = rows.select(*columns).write.mode("append")
+        A table that doesn't exist yet is created with the rows' own columns,
+        unless it is one of the star schema's.
+        """
+        path = self.path(name)
+        schema = SCHEMAS.get(name)
+        if schema is None:
+            kept = not truncate and path_exists(self.spark, path)
+            schema = self.spark.read.parquet(path).schema if kept else rows.schema
+        writer = named_columns(rows, schema).write.mode("overwrite" if truncate else "append")
         if name in PARTITIONED:
-            writer = writer.partitionBy(PARTITION)
-        writer.parquet(self.path(name))
+            writer = writer.partitionBy(PARTITIONED[name])
+        writer.parquet(path)
+        return self.spark.read.schema(schema).parquet(path)
+
+
+def named_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema``, taken from ``rows`` by name.
+
+    Columns that ``rows`` lacks take their default: the present time for
+    ``extracted_at``, NULL for all others. A column that the table lacks is an error.
+    """
+    unknown = set(rows.columns).difference(schema.names)
+    if unknown:
+        raise ValueError(f"the table has no column {', '.join(sorted(unknown))}")
+    now = dt.datetime.now().replace(microsecond=0)
+    return rows.select(
+        *[
+            (F.col(f.name) if f.name in rows.columns else F.lit(now if f.name == "extracted_at" else None))
+            .cast(f.dataType)
+            .alias(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def stamp(rows: DataFrame, loaded_at) -> DataFrame:

@@ -7,13 +7,11 @@ left to Catalyst so they reach the Parquet reader.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.parsing import file_run_date, text_day
+from ..functions.parsing import file_run_date
 
 INVOICE_TEXT_COLUMNS = [
     "invoice_id",
@@ -101,15 +99,3 @@ def scan_daily_files(lines: DataFrame, first_day, last_day) -> DataFrame:
     """
     selected = lines.where(files_of_days(first_day, last_day))
     return with_run_date(selected).where(run_day_filter(first_day, last_day))
-
-
-def replies_for_days(replies: DataFrame, days: Iterable | None = None, first_day=None, last_day=None) -> DataFrame:
-    """Stored replies restricted to requested days (a list or an inclusive range)."""
-    day = text_day(F.col("requested_for"))
-    if days is not None:
-        replies = replies.where(day.isin([F.lit(d).cast("date") for d in days]))
-    if first_day is not None:
-        replies = replies.where(day >= F.lit(first_day).cast("date"))
-    if last_day is not None:
-        replies = replies.where(day <= F.lit(last_day).cast("date"))
-    return replies
