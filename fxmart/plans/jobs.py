@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .. import SPAN_END, SPAN_START
 from ..operators import baskets, model, modelling, quality, rates, restatement, sales, sketches, staging
 from ..sources import landed
-from . import closing, current_rates, daily_revenue, landing, loads, reports
+from . import closing, current_rates, daily_revenue, history, landing, loads, reports
 from .intermediate import fresh_folder, materialize
 from .star import build_star, load_star
 from .warehouse import Warehouse
@@ -374,6 +374,10 @@ def daily_product_revenue(spark: SparkSession, root: str) -> DataFrame:
     return daily_revenue.stored_revenue(warehouse)
 
 
+def load_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.load_history(landed.read_table(spark, root, "load_runs"), *_landed(spark, root))
+
+
 def restage_countries(spark: SparkSession, root: str) -> DataFrame:
     warehouse = _fresh_warehouse(spark, "restage")
     return loads.restage_countries(warehouse, landed.country_currency(spark, root))

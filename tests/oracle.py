@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-LANDED_TABLES = ("invoice_lines", "country_currency", "fx_replies")
+LANDED_TABLES = ("invoice_lines", "country_currency", "fx_replies", "load_runs")
 
 
 def duck(root: str, tables=LANDED_TABLES):

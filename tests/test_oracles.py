@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fxmart.operators import baskets, model, quality, rates, restatement, sales, staging
-from fxmart.plans import closing, jobs, loads, reports
+from fxmart.plans import closing, daily_revenue, history, jobs, loads, reports
 
 from .oracle import assert_matches, duck
 
@@ -66,6 +66,8 @@ CASES = {
     "check_keys": (jobs.check_keys, quality.CHECK_KEYS_SQL),
     "daily_load": (jobs.daily_load, loads.DAILY_LOAD_SQL),
     "facts_of_run_date": (jobs.facts_of_run_date, loads.DAILY_LOAD_SQL),
+    "daily_product_revenue": (jobs.daily_product_revenue, daily_revenue.DAILY_PRODUCT_REVENUE_SQL),
+    "load_history": (jobs.load_history, history.LOAD_HISTORY_SQL),
     "restage_countries": (jobs.restage_countries, loads.RESTAGE_COUNTRIES_SQL),
     "load_from_sql": (jobs.load_from_sql, loads.FILE_TOTALS_SQL),
     "reload_days_after_late_rates": (jobs.reload_days_after_late_rates, restatement.LATE_RATE_CHANGES_SQL),
@@ -97,6 +99,6 @@ def test_odd_tables(spark, data_dir):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the scale folders")
     c = duck(odd)
-    for name in ("typed_invoice_lines", "quarantine_bad_lines", "dim_country", "dim_fx_rate", "fact_transaction"):
+    for name in ("typed_invoice_lines", "quarantine_bad_lines", "dim_country", "dim_fx_rate", "fact_transaction", "load_history"):
         job, sql = CASES[name]
         assert_matches(job(spark, odd), c, sql)
