@@ -51,6 +51,9 @@ def stage_invoice_lines(raw: DataFrame) -> DataFrame:
 
     Output keeps the text cells (``*_text``), the typed values and one boolean
     per parsed column (``bad_<column>``); extra input columns pass through.
+
+    The typed values come out of a generator, because filters on plain columns
+    would be pushed below their definition and parse the text again for each use.
     """
     extra = [c for c in raw.columns if c not in INVOICE_COLUMNS]
     text = {c: blank_to_null(F.col(c)) for c in INVOICE_TEXT_COLUMNS}
@@ -64,7 +67,7 @@ def stage_invoice_lines(raw: DataFrame) -> DataFrame:
     )
     return staged.select(
         "*",
-        *[parsed_expr(c).alias(c) for c in PARSED_COLUMNS],
+        F.inline(F.array(F.struct(*[parsed_expr(c).alias(c) for c in PARSED_COLUMNS]))),
     ).select(
         "*",
         *[(F.col(f"{c}_text").isNotNull() & F.col(c).isNull()).alias(f"bad_{c}") for c in PARSED_COLUMNS],

@@ -31,3 +31,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     schemas = [part.split(">", 1)[0] for part in plan.split("ReadSchema: struct<")[1:]]
     lines = [s for s in schemas if s.startswith("invoice_id")]
     assert lines and all("description" not in s and "country" not in s for s in lines)
+
+
+def test_invoice_times_are_parsed_once(spark, sf001):
+    assert plan_of(jobs.revenue_over_time(spark, sf001)).count("[ T][0-9]{2}") == 1
