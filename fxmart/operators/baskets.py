@@ -1,20 +1,31 @@
 """Frequent product sets of sales invoices (market-basket analysis).
 
-Baskets are the distinct product codes of each sales invoice. Frequent sets
-are mined with Spark ML's parallel FP-growth, which partitions conditional
-pattern bases across tasks instead of pairing up every two items of a
-basket; pair metrics are then read off the size-one and size-two sets.
+Baskets are the distinct product codes of each sales invoice. Sets are grown
+code by code: a set can only be frequent if all its subsets are. The baskets
+are kept as bits in blocks of fixed size, so a task's memory doesn't grow with
+their number. The sets found so far are few enough for the driver: their number
+depends on the minimum support, not on the number of invoices.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import math
+from decimal import Decimal
+from itertools import combinations, groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..plans.intermediate import Intermediates, materialize
 from .staging import is_sale
 
 DEFAULT_MIN_SUPPORT = 0.01
+# Baskets in a block of bits, and those marked at once.
+BLOCK_BASKETS = 1 << 16
+STEP_BASKETS = 1 << 12
 
 
 def baskets(typed: DataFrame) -> DataFrame:
@@ -26,19 +37,90 @@ def baskets(typed: DataFrame) -> DataFrame:
 
 
 def frequent_itemsets(typed: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT, partitions: int | None = None) -> DataFrame:
-    """Every set of codes contained in at least ``min_support`` of the non-empty baskets."""
-    carts = baskets(typed)
-    n_baskets = carts.count()
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0)
-    if partitions:
-        model = model.setNumPartitions(partitions)
-    sets = model.fit(carts).freqItemsets
-    return sets.select(
-        F.array_sort("items").alias("items"),
-        F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("bigint").alias("n_invoices"),
-        (F.col("freq") / F.lit(max(n_baskets, 1))).cast("double").alias("support"),
-    )
+    """Every set of codes contained in at least ``min_support`` of the non-empty baskets.
+
+    ``partitions`` is the number of tasks that count; by default Spark decides.
+    """
+    spark = typed.sparkSession
+    with Intermediates(spark):
+        carts = materialize(baskets(typed), "baskets")
+        n_baskets = carts.count()
+        least = max(math.ceil(Decimal(str(min_support)) * n_baskets), 1)
+        singles = carts.select(F.explode("items").alias("code")).groupBy("code").agg(F.count(F.lit(1)).alias("n"))
+        counts = {r["code"]: r["n"] for r in singles.where(F.col("n") >= least).collect()}
+        codes = sorted(counts)
+        found = {(i,): counts[code] for i, code in enumerate(codes)}
+        if codes:
+            marks = materialize(_basket_marks(carts, codes, partitions), "basket-marks")
+            level = list(found)
+            while level := _grown(level):
+                level = _count_sets(marks, level, len(codes), least)
+                found |= level
+    rows = [([codes[i] for i in items], len(items), n, n / n_baskets) for items, n in found.items()]
+    return spark.createDataFrame(rows, "items array<string>, size int, n_invoices bigint, support double")
+
+
+def _basket_marks(carts: DataFrame, codes: list[str], partitions: int | None) -> DataFrame:
+    """The baskets as bits: per block of baskets, one row of bits for each frequent code."""
+    place = {code: i for i, code in enumerate(codes)}
+
+    def mark(batches):
+        def block():
+            bits = np.zeros((len(codes), BLOCK_BASKETS), dtype=bool)
+            bits[np.concatenate(items), np.concatenate(columns)] = True
+            return pa.RecordBatch.from_pydict({"bits": [np.packbits(bits, axis=1).tobytes()]})
+
+        items, columns, n = [], [], 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, STEP_BASKETS):
+                part = batch.column("items").slice(start, STEP_BASKETS)
+                if n + len(part) > BLOCK_BASKETS:
+                    yield block()
+                    items, columns, n = [], [], 0
+                at = np.array([place.get(code, -1) for code in part.flatten().to_pylist()], dtype=np.int64)
+                cart = pc.list_parent_indices(part).to_numpy() + n
+                items.append(at[at >= 0])
+                columns.append(cart[at >= 0])
+                n += len(part)
+        if n:
+            yield block()
+
+    spread = carts.repartition(partitions) if partitions else carts
+    return spread.mapInArrow(mark, "bits binary")
+
+
+def _grown(level) -> list[tuple[int, ...]]:
+    """The sets one larger whose subsets of this size are all in ``level``."""
+    known, by_start = set(level), {}
+    for items in sorted(level):
+        by_start.setdefault(items[:-1], []).append(items[-1])
+    pairs = ((*start, a, b) for start, ends in by_start.items() for a, b in combinations(ends, 2))
+    return [s for s in pairs if all(s[:i] + s[i + 1 :] in known for i in range(len(s) - 2))]
+
+
+def _count_sets(marks: DataFrame, sets: list[tuple[int, ...]], n_codes: int, least: int) -> dict[tuple[int, ...], int]:
+    """The sets in at least ``least`` baskets, with their number of baskets."""
+    shared = marks.sparkSession.sparkContext.broadcast(sets)
+
+    def count(batches):
+        total = np.zeros(len(shared.value), dtype=np.int64)
+        for batch in batches:
+            for cell in batch.column("bits"):
+                bits = np.frombuffer(cell.as_buffer(), dtype=np.uint64).reshape(n_codes, -1)
+                at = 0
+                # Sets that differ in their last code alone are counted together.
+                for start, group in groupby(shared.value, key=lambda s: s[:-1]):
+                    ends = [s[-1] for s in group]
+                    both = bits[ends] & np.bitwise_and.reduce(bits[list(start)], axis=0)
+                    total[at : at + len(ends)] += np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+                    at += len(ends)
+        (seen,) = total.nonzero()
+        yield pa.RecordBatch.from_pydict({"item_set": seen, "n": total[seen]})
+
+    counted = marks.mapInArrow(count, "item_set bigint, n bigint").groupBy("item_set").agg(F.sum("n").alias("n"))
+    frequent = {sets[r["item_set"]]: r["n"] for r in counted.where(F.col("n") >= least).collect()}
+    shared.unpersist()
+    return frequent
 
 
 def frequent_item_pairs(sets: DataFrame) -> DataFrame:

@@ -106,3 +106,19 @@ def test_itemsets_match_brute_force(spark):
     assert set(pairs) == {k for k in want if len(k) == 2}
     p = pairs[("10", "20")]
     assert math.isclose(p.confidence_ab, 4 / 5) and math.isclose(p.lift, (4 / 6) / ((5 / 6) * (5 / 6)))
+
+
+def test_itemsets_of_many_blocks_and_exact_support(spark, monkeypatch):
+    # 0.07 * 100 is a little more than 7 in floating point. Made-up baskets of product codes.
+    monkeypatch.setattr(baskets, "BLOCK_BASKETS", 64)
+    monkeypatch.setattr(baskets, "STEP_BASKETS", 16)
+    rows = [(str(i), code, 1) for i in range(100) for code in (["10", "20", "30"] if i % 14 == 0 else ["10"])]
+    rows = [row for row in rows if row[:2] != ("0", "30")] + [("1", "30", 1)]
+    typed = spark.createDataFrame(rows, "invoice_id string, stock_code string, quantity int").coalesce(1)
+    got = {tuple(r["items"]): r["n_invoices"] for r in baskets.frequent_itemsets(typed, 0.07, partitions=1).collect()}
+    counts = Counter()
+    for i in {r[0] for r in rows}:
+        codes = sorted(r[1] for r in rows if r[0] == i)
+        counts.update(c for size in (1, 2, 3) for c in combinations(codes, size))
+    assert got == {c: n for c, n in counts.items() if n >= 7}
+    assert ("10", "20") in got and ("10", "20", "30") not in got
