@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from .. import SPAN_END, SPAN_START
 from ..functions.money import line_total, money_sum
 from ..functions.parsing import text_day
+from ..plans.intermediate import materialize
 from .rates import parse_replies
 
 STAR_TABLES = ["dim_country", "dim_date", "dim_fx_rate", "fact_transaction"]
@@ -148,7 +149,13 @@ def load_checks(
 
 
 def check_keys(dim_country: DataFrame, dim_date: DataFrame, dim_fx_rate: DataFrame, fact: DataFrame) -> DataFrame:
-    """Duplicate keys, NULL references and orphan references of the star schema (nine rows)."""
+    """Duplicate keys, NULL references and orphan references of the star schema (nine rows).
+
+    The facts are read once, into the number of facts per combination of references.
+    """
+    references = ["date_id", "country_id", "fx_rate_id"]
+    fact = materialize(fact.groupBy(*references).agg(F.count(F.lit(1)).alias("_n")), "references")
+    dim_date = materialize(dim_date.select("id"), "date-ids")
 
     def repeated(df: DataFrame, key: list[str]) -> DataFrame:
         return (
@@ -158,15 +165,14 @@ def check_keys(dim_country: DataFrame, dim_date: DataFrame, dim_fx_rate: DataFra
         )
 
     def orphans(ref_col: str, dim: DataFrame) -> DataFrame:
-        # References are counted per key before the anti join, so a hot key is one row.
         keys = dim.select(F.col("id").alias(ref_col)).distinct()
-        refs = fact.where(F.col(ref_col).isNotNull()).groupBy(ref_col).agg(F.count(F.lit(1)).alias("_n"))
+        refs = fact.where(F.col(ref_col).isNotNull()).groupBy(ref_col).agg(F.sum("_n").alias("_n"))
         return refs.join(keys, ref_col, "left_anti").agg(
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_bad")
         )
 
     nulls = fact.agg(
-        *[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in ("date_id", "country_id", "fx_rate_id")]
+        *[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_n"))), F.lit(0)).alias(c) for c in references]
     )
     rows = [
         repeated(dim_country, ["entity"]).select(F.lit("dim_country").alias("table_name"), F.lit("repeated_entity").alias("check_name"), "n_bad"),
