@@ -112,8 +112,8 @@ def test_itemsets_of_many_blocks_and_exact_support(spark, monkeypatch):
     # 0.07 * 100 is a little more than 7 in floating point. Made-up baskets of product codes.
     monkeypatch.setattr(baskets, "BLOCK_BASKETS", 64)
     monkeypatch.setattr(baskets, "STEP_BASKETS", 16)
-    rows = [(str(i), code, 1) for i in range(100) for code in (["10", "20", "30"] if i % 14 == 0 else ["10"])]
-    rows = [row for row in rows if row[:2] != ("0", "30")] + [("1", "30", 1)]
+    rows = [(str(i), code, 1) for i in range(100) for code in (["10", "20", "30"] if i and i % 14 == 0 else ["10"])]
+    rows = [row for row in rows if row[:2] != ("14", "30")] + [("1", "30", 1)]
     typed = spark.createDataFrame(rows, "invoice_id string, stock_code string, quantity int").coalesce(1)
     got = {tuple(r["items"]): r["n_invoices"] for r in baskets.frequent_itemsets(typed, 0.07, partitions=1).collect()}
     counts = Counter()
