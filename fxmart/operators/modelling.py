@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .. import SPAN_START
 from ..functions.calendar import month_start
 from ..functions.money import line_total, money_sum
+from ..plans.intermediate import materialize
 from .staging import is_sale
 
 
@@ -49,7 +50,7 @@ def _signed_log(col):
 
 def customer_segments_kmeans(typed: DataFrame, k: int = 4, seed: int = 17, max_iter: int = 30) -> DataFrame:
     """Cluster customers on standardised log recency, frequency and monetary value into ``k`` groups."""
-    features = rfm_features(typed).select(
+    features = materialize(rfm_features(typed), "customer-features").select(
         "*",
         F.log1p(F.col("recency_days").cast("double")).alias("_r"),
         F.log1p(F.col("frequency").cast("double")).alias("_f"),

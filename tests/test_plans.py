@@ -37,6 +37,6 @@ def test_invoice_times_are_parsed_once(spark, sf001):
     assert plan_of(jobs.revenue_over_time(spark, sf001)).count("[ T][0-9]{2}") == 1
 
 
-@pytest.mark.parametrize("name", ["check_keys", "month_over_month_growth", "revenue_forecast"])
+@pytest.mark.parametrize("name", ["check_keys", "month_over_month_growth", "revenue_forecast", "customer_segments_kmeans"])
 def test_lines_are_not_read_again_for_each_use(spark, sf001, name):
     assert "invoice_lines.parquet" not in plan_of(getattr(jobs, name)(spark, sf001))
