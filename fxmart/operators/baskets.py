@@ -150,7 +150,7 @@ def frequent_item_pairs(sets: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect): pair counts by a self-join of basket items,
-# an independent check of the FP-growth result on small tables.
+# an independent check of the block-wise result on small tables.
 def _typed_cte() -> str:
     from .staging import TYPED_LINES_CTE
 
