@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fxmart.plans import jobs
+from fxmart.sources import landed
 
 
 def plan_of(df) -> str:
@@ -40,3 +41,8 @@ def test_invoice_times_are_parsed_once(spark, sf001):
 @pytest.mark.parametrize("name", ["check_keys", "month_over_month_growth", "revenue_forecast", "customer_segments_kmeans"])
 def test_lines_are_not_read_again_for_each_use(spark, sf001, name):
     assert "invoice_lines.parquet" not in plan_of(getattr(jobs, name)(spark, sf001))
+
+
+def test_one_task_reads_few_files_of_lines(spark, sf001, scratch):
+    landed.invoice_lines(spark, sf001).repartition(60).write.parquet(f"{scratch}/invoice_lines.parquet")
+    assert landed.invoice_lines(spark, scratch).rdd.getNumPartitions() >= 15
