@@ -18,7 +18,8 @@ PIECES = re.compile(
 )
 BEYOND_LATIN = re.compile("[^\x00-\xff]")
 PROBE = "It's 12 Größen, NAÏVE!! we'll see ...\n\tx²\x1f_a-b"
-CACHED_PIECES = 1_000_000
+# About 9 MB in each worker, which keeps them for its later tasks.
+CACHED_PIECES = 100_000
 _loaded: dict[str, TextEncoder] = {}
 
 
@@ -26,7 +27,7 @@ class TextEncoder:
     """Encodes texts with a tokenizer file, each distinct piece of text once per worker.
 
     The ids equal the tokenizer's own. Latin-1 texts are cut into pieces whose
-    ids are remembered (a million at most); other texts, texts with the
+    ids are remembered (100,000 at most); other texts, texts with the
     tokenizer's control strings, and tokenizers that cut pieces differently
     are encoded whole.
     """

@@ -50,6 +50,13 @@ def test_ids_equal_the_tokenizers_own(tokenizer_file):
         assert np.frombuffer(encoder.encode(text or ""), "<u4").tolist() == ids
 
 
+def test_remembered_pieces_are_few(tokenizer_file):
+    encoder = tokens.TextEncoder(tokenizer_file)
+    letters = str.maketrans("0123456789", "abcdefghij")
+    encoder.encode(" ".join(str(i).translate(letters) for i in range(120_000)))
+    assert 0 < len(encoder.known) <= 100_000
+
+
 def test_packed_sequences_hold_every_token_once(spark, tokenizer_file):
     docs = table(spark, ODD + [prose(i, i % 90) for i in range(300)])
     pieces = tokens.token_pieces(docs, tokenizer_file, capacity=128)
