@@ -178,3 +178,12 @@ def test_a_day_that_becomes_empty_is_emptied(spark, sf001, scratch):
     loads.load_days(spark, warehouse, lines.where("false"), countries, replies, first, first, check=False)
     assert warehouse.read("fact_transaction").where(day).count() == warehouse.read("quarantine").where(day).count() == 0
     assert warehouse.read("fact_transaction").where(~day).count() == n_other
+
+
+def test_files_of_many_days_are_written_by_several_tasks(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    days = spark.range(40).select(F.date_add(F.lit(FIRST), F.col("id").cast("int")).alias("run_date"))
+    rows = days.select("run_date", F.col("run_date").alias("invoice_day"), F.lit(1).cast("long").alias("n_lines"))
+    warehouse.replace_days("run_day_coverage", rows, F.lit(True))
+    files = warehouse.read("run_day_coverage").inputFiles()
+    assert len(files) == 40 and len({name.rsplit("/", 1)[1][:10] for name in files}) > 1
