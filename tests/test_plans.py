@@ -46,3 +46,14 @@ def test_lines_are_not_read_again_for_each_use(spark, sf001, name):
 def test_one_task_reads_few_files_of_lines(spark, sf001, scratch):
     landed.invoice_lines(spark, sf001).repartition(60).write.parquet(f"{scratch}/invoice_lines.parquet")
     assert landed.invoice_lines(spark, scratch).rdd.getNumPartitions() >= 15
+
+
+def test_lines_are_not_shuffled_to_find_the_reports_days(spark, sf001):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    try:
+        plan = plan_of(jobs._star_for_range(spark, sf001, "2010-01-01", "2010-02-01").lines)
+    finally:
+        spark.conf.set(setting, usual)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
