@@ -167,19 +167,29 @@ def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield counted()
 
 
+def best_passages(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The score of each ``text``'s best passage (``best``) and its number of words (``n_words``); texts without words are left out.
+
+    The function that scores also drops rows. Spark would run a scoring column
+    twice to filter by it, in two Python workers for each task.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = pd.DataFrame([shared.value.best(t) for t in batch["text"]], columns=["best", "n_words"])
+            yield rows[rows["n_words"] > 0]
+
+    return texts.select("text").mapInPandas(best, "best double, n_words long")
+
+
 def calibrate(model: ToxicityModel, held: DataFrame) -> None:
     """Fit chance and odds on texts (text, toxic) that the word scores haven't seen.
 
     The texts are scored where they lie; the driver gets three numbers for each.
     """
     spark = held.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-
-    @F.pandas_udf("struct<best:double,n_words:long>")
-    def best(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.best(t) for t in texts], columns=["best", "n_words"])
-
-    clean = held.where("not toxic").select(best("text").alias("b")).where("b.n_words > 0").select("b.*").toPandas()
+    clean = best_passages(held.where("not toxic"), model).toPandas()
     model.fit_chance(clean["best"].to_numpy(), clean["n_words"].to_numpy())
     fitted = spark.sparkContext.broadcast(model)
 

@@ -323,6 +323,15 @@ def test_maximal_passages_equal_brute_force():
         assert sum(s for s, _, _ in found) == pytest.approx(sum(s for s, _, _ in best(scores, 0, n)))
 
 
+def test_best_passages_are_scored_once(spark):
+    model = toxicity.ToxicityModel({"bad": 1.0, "good": -1.0})
+    texts = spark.createDataFrame([("bad bad good",), ("",), (" .",), ("good",)], "text string")
+    best = toxicity.best_passages(texts, model)
+    assert sorted(map(tuple, best.collect())) == [(0.0, 1), (2.0, 3)]
+    plan = best._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("ArrowEvalPython|MapInPandas", plan)) == 1
+
+
 def test_toxicity_is_learned_from_labels(spark):
     texts = [prose(i, 80) + (" grubble snark grubble" if i % 4 == 0 else "") for i in range(600)] + [None, ""]
     docs = table(spark, texts)
