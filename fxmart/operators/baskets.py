@@ -51,7 +51,7 @@ def frequent_itemsets(typed: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT
         codes = sorted(counts)
         found = {(i,): counts[code] for i, code in enumerate(codes)}
         if codes:
-            marks = materialize(_basket_marks(carts, codes, partitions), "basket-marks")
+            marks = _stored_marks(carts, codes, partitions)
             level = list(found)
             while level := _grown(level):
                 level = _count_sets(marks, level, len(codes), least)
@@ -60,6 +60,11 @@ def frequent_itemsets(typed: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT
     return spark.createDataFrame(rows, "items array<string>, size int, n_invoices bigint, support double")
 
 
+def _stored_marks(carts: DataFrame, codes: list[str], partitions: int | None = None) -> DataFrame:
+    """The baskets' bits, one block to a file: a task that counts reads a few blocks, however many baskets there are."""
+    return materialize(_basket_marks(carts, codes, partitions), "basket-marks", maxRecordsPerFile=1)
+
+
 def _basket_marks(carts: DataFrame, codes: list[str], partitions: int | None) -> DataFrame:
     """The baskets as bits: per block of baskets, one row of bits for each frequent code."""
     place = {code: i for i, code in enumerate(codes)}

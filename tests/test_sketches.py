@@ -122,3 +122,12 @@ def test_itemsets_of_many_blocks_and_exact_support(spark, monkeypatch):
         counts.update(c for size in (1, 2, 3) for c in combinations(codes, size))
     assert got == {c: n for c, n in counts.items() if n >= 7}
     assert ("10", "20") in got and ("10", "20", "30") not in got
+
+
+def test_a_counting_task_can_read_a_single_block_of_baskets(spark, monkeypatch):
+    # Made-up baskets of one product code, all written by one task.
+    monkeypatch.setattr(baskets, "BLOCK_BASKETS", 64)
+    monkeypatch.setattr(baskets, "STEP_BASKETS", 16)
+    carts = spark.range(200).select(F.array(F.lit("10")).alias("items")).coalesce(1)
+    marks = baskets._stored_marks(carts, ["10"])
+    assert marks.count() == len(marks.inputFiles()) == 4
